@@ -2,6 +2,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["store_days", "store_info", "future_days", "fold_plan"]
@@ -16,18 +17,27 @@ def duck(data_dir: str):
 
 
 def _canon(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float, np.integer, np.floating)):
+        f = float(v)
+        return None if math.isnan(f) else f
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, np.bool_):
+        return bool(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+        return tuple(_canon(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
+        return tuple(_canon(x) for x in v)
     return v
 
 
@@ -44,10 +54,6 @@ def same_rows(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> tuple[bool,
         return False, f"row counts {len(a)} != {len(b)}"
     for x, y in zip(sorted(a, key=_key), sorted(b, key=_key)):
         for u, v in zip(x, y):
-            if isinstance(u, dt.datetime) and isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-                u = u.date()
-            if isinstance(v, dt.datetime) and isinstance(u, dt.date) and not isinstance(u, dt.datetime):
-                v = v.date()
             if isinstance(u, float) or isinstance(v, float):
                 if u is None or v is None:
                     if u is not v:
