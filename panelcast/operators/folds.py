@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import HOLDOUT_WEEKS
-from panelcast.operators.sizing import broadcast_if_small
+from panelcast.operators.sizing import fits_broadcast
 
 
 def trainable_flag() -> F.Column:
@@ -22,12 +22,35 @@ def trainable_flag() -> F.Column:
     return F.coalesce((F.col("open") == 1) & (F.col("sales") > 0), F.lit(False)).cast("int")
 
 
+def usable_fold_plan(history: DataFrame, fold_plan: DataFrame, small_plan: bool | None = None) -> DataFrame:
+    """Plan rows whose training and validation sides each hold at least one history date.
+
+    Decided on the distinct history dates, a table bounded by the calendar
+    rather than by the data, so the check never expands the rows per fold.
+    ``small_plan`` says the plan passed the broadcast size check (checked here
+    when not given).
+    """
+    plan = fold_plan.select("fold_no", "train_end", "val_start", "val_end")
+    if small_plan is None:
+        small_plan = fits_broadcast(plan)
+    dates = history.select("date").distinct()
+    d = F.col("date")
+    counts = ((F.broadcast(plan) if small_plan else plan).join(dates, (d <= F.col("train_end")) | d.between(F.col("val_start"), F.col("val_end")), "inner")
+              .groupBy("fold_no", "train_end", "val_start", "val_end")
+              .agg(F.count_if(d <= F.col("train_end")).alias("_nt"),
+                   F.count_if(d.between(F.col("val_start"), F.col("val_end"))).alias("_nv")))
+    return counts.filter((F.col("_nt") > 0) & (F.col("_nv") > 0)).drop("_nt", "_nv")
+
+
 def assign_folds(history: DataFrame, fold_plan: DataFrame) -> DataFrame:
     """History rows once per usable fold side, with ``fold_no``, ``role`` and ``trainable``.
 
     All columns of ``history`` are kept so later steps need no join back.
     """
-    plan = broadcast_if_small(fold_plan.select("fold_no", "train_end", "val_start", "val_end"))
+    small = fits_broadcast(fold_plan)
+    usable = usable_fold_plan(history, fold_plan, small)
+    # the usable plan is a filter of the fold plan, so the same size bound holds
+    plan = F.broadcast(usable) if small else usable
     d = F.col("date")
     in_train = d <= F.col("train_end")
     in_val = d.between(F.col("val_start"), F.col("val_end"))
@@ -37,12 +60,7 @@ def assign_folds(history: DataFrame, fold_plan: DataFrame) -> DataFrame:
         lambda r: r.isNotNull(),
     )
     sides = matched.withColumn("role", F.explode(roles)).withColumn("trainable", trainable_flag())
-    usable = (sides.groupBy("fold_no")
-              .agg(F.count_if(F.col("role") == "train").alias("nt"),
-                   F.count_if(F.col("role") == "val").alias("nv"))
-              .filter((F.col("nt") > 0) & (F.col("nv") > 0))
-              .select("fold_no"))
-    return sides.join(F.broadcast(usable), "fold_no", "left_semi").drop("train_end", "val_start", "val_end")
+    return sides.drop("train_end", "val_start", "val_end")
 
 
 def fold_bounds(assigned: DataFrame) -> DataFrame:

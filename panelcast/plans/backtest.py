@@ -10,7 +10,7 @@ from panelcast.operators import baselines, scoring
 from panelcast.operators.folds import fold_bounds as fold_bounds_table
 from panelcast.operators.folds import holdout_split as holdout
 from panelcast.operators.panel import future_rows, history_rows
-from panelcast.plans.base import clean_history, cleaned_panel, fold_assignment, last_fold_rows
+from panelcast.plans.base import clean_history, cleaned_panel, fold_assignment, last_fold_rows, shared_clean_history
 from panelcast.session import job_dir, write_table
 from panelcast.sources.csv import write_ordered_csv
 
@@ -60,13 +60,13 @@ def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.naive_forecast(fold_assignment(spark, data_dir))
 
 
-def median_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    assigned = fold_assignment(spark, data_dir)
+def median_fold_metrics(spark: SparkSession, data_dir: str, assigned: DataFrame | None = None) -> DataFrame:
+    assigned = fold_assignment(spark, data_dir) if assigned is None else assigned
     return scoring.fold_metrics(baselines.median_forecast(assigned), assigned)
 
 
-def naive_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    assigned = fold_assignment(spark, data_dir)
+def naive_fold_metrics(spark: SparkSession, data_dir: str, assigned: DataFrame | None = None) -> DataFrame:
+    assigned = fold_assignment(spark, data_dir) if assigned is None else assigned
     return scoring.fold_metrics(baselines.naive_forecast(assigned), assigned)
 
 
@@ -81,14 +81,14 @@ def backtest_naive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.cv_summary(median_fold_metrics(spark, data_dir), "median").unionByName(
-        scoring.cv_summary(naive_fold_metrics(spark, data_dir), "naive"))
+    assigned = fold_assignment(spark, data_dir)
+    return scoring.cv_summary(median_fold_metrics(spark, data_dir, assigned), "median").unionByName(
+        scoring.cv_summary(naive_fold_metrics(spark, data_dir, assigned), "naive"))
 
 
 def latest_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median forecaster on the last usable fold: overall metrics, RMSPE by store type and weekday."""
-    hist = clean_history(spark, data_dir)
-    assigned = last_fold_rows(fold_assignment(spark, data_dir, hist))
+    assigned = last_fold_rows(fold_assignment(spark, data_dir, shared_clean_history(spark, data_dir)))
     return scoring.segment_report(baselines.median_forecast(assigned, keep=("store_type",)))
 
 

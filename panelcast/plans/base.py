@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.folds import assign_folds
 from panelcast.operators.panel import clean_panel, history_rows, load_panel
 from panelcast.operators.versions import current_versions
+from panelcast.session import cut_lineage
 from panelcast.sources.tables import read_table
 
 
@@ -37,9 +38,19 @@ def loaded_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_rows(loaded_panel(spark, data_dir))
 
 
+def shared_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean history materialised once in the checkpoint folder.
+
+    Jobs that read the history from several branches (fold usability, fitted
+    aggregates, scored rows, counts) read this copy, so the raw feed is
+    deduplicated by one shuffle per job rather than once per branch.
+    """
+    return cut_lineage(clean_history(spark, data_dir))
+
+
 def fold_assignment(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Clean history rows per usable fold side, with every panel column kept."""
-    hist = clean_history(spark, data_dir) if history is None else history
+    hist = shared_clean_history(spark, data_dir) if history is None else history
     return assign_folds(hist, table(spark, data_dir, "fold_plan"))
 
 

@@ -11,7 +11,7 @@ from panelcast.functions.holiday import encode_holiday
 from panelcast.functions.metrics import log_target as log_target_column
 from panelcast.operators.features import build_features as build_all_features
 from panelcast.operators.windows import lookback_features
-from panelcast.plans.base import clean_history, cleaned_panel, fold_assignment, table
+from panelcast.plans.base import clean_history, cleaned_panel, fold_assignment, shared_clean_history, table
 
 KEY = ["store_id", "date"]
 
@@ -140,7 +140,7 @@ def masked_validation_features(assigned: DataFrame, history: DataFrame, fold_pla
 
 
 def masked_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = clean_history(spark, data_dir)
+    hist = shared_clean_history(spark, data_dir)
     assigned = fold_assignment(spark, data_dir, hist)
     return masked_validation_features(assigned, hist, table(spark, data_dir, "fold_plan"))
 
