@@ -81,3 +81,59 @@ def test_store_aggregate_fallbacks(spark):
     assert new["store_dow_avg_customers"] == pytest.approx(10.0)
     assert new["store_promo_sales_ratio"] == 1.0
     assert out[(1, D(2014, 1, 5))]["store_promo_sales_ratio"] == 1.0
+
+
+def _single_fold(spark, rows, fold):
+    assigned = assign_folds(history(spark, rows), plan(spark, [fold]))
+    train = assigned.filter((F.col("role") == "train") & (F.col("trainable") == 1))
+    val = assigned.filter((F.col("role") == "val") & (F.col("trainable") == 1))
+    return assigned, train, val
+
+
+def _preds(df):
+    return {(r["store_id"], r["date"]): r["prediction"] for r in df.select("store_id", "date", "prediction").collect()}
+
+
+def test_estimator_forecasters_match_fold_operators(spark):
+    from panelcast.operators.forecasters import MedianForecaster, NaiveForecaster
+    rows = (daily(1, D(2015, 1, 1), 50, lambda d: 100 + d.day * 3)
+            + daily(2, D(2015, 1, 1), 50, lambda d: 250 - d.day, open_fn=lambda d: 0 if d.isoweekday() == 7 else 1)
+            # store 3 opens only in the validation period, so both models fall back for it
+            + daily(3, D(2015, 2, 10), 9, lambda d: 70)
+            # repeated sales values and a zero-sales open day
+            + [(4, D(2015, 1, 5), 1, 100, 5, 1, 0, "b"), (4, D(2015, 1, 6), 2, 100, 5, 1, 0, "b"),
+               (4, D(2015, 1, 7), 3, 0, 5, 1, 0, "b"), (4, D(2015, 2, 12), 4, 90, 5, 1, 0, "b")])
+    fold = (1, D(2015, 2, 8), D(2015, 2, 9), D(2015, 2, 19))
+    assigned, train, val = _single_fold(spark, rows, fold)
+    want_median = _preds(baselines.median_forecast(assigned))
+    want_naive = _preds(baselines.naive_forecast(assigned))
+    got_median = _preds(MedianForecaster().fit(train).transform(val))
+    got_naive = _preds(NaiveForecaster().fit(train).transform(val))
+    assert got_median.keys() == want_median.keys() and len(got_median) == val.count()
+    assert all(got_median[k] == pytest.approx(want_median[k]) for k in want_median)
+    assert all(got_naive[k] == pytest.approx(want_naive[k]) for k in want_naive)
+
+
+def test_estimator_on_empty_training_keeps_rows(spark):
+    from panelcast.operators.forecasters import MedianForecaster
+    rows = daily(1, D(2015, 1, 1), 10, lambda d: 100)
+    df = history(spark, rows)
+    model = MedianForecaster().fit(df.filter(F.lit(False)))
+    out = model.transform(df).collect()
+    assert len(out) == 10 and all(r["prediction"] is None for r in out)
+    m = model.evaluate(df).collect()[0]
+    assert m["n"] == 10 and m["n_scored"] == 0 and m["rmspe"] == 0.0
+
+
+def test_estimator_evaluate_matches_fold_metrics_on_sample(spark, small_dir):
+    from panelcast.operators.forecasters import MedianForecaster
+    from panelcast.operators.scoring import fold_metrics
+    from panelcast.plans.base import fold_assignment, last_fold_rows
+    assigned = last_fold_rows(fold_assignment(spark, small_dir))
+    train = assigned.filter((F.col("role") == "train") & (F.col("trainable") == 1))
+    val = assigned.filter((F.col("role") == "val") & (F.col("trainable") == 1))
+    got = MedianForecaster().fit(train).evaluate(val).collect()[0]
+    want = fold_metrics(baselines.median_forecast(assigned), assigned).collect()[0]
+    assert got["n"] == want["n_val"] and got["n_scored"] == want["n_scored"]
+    for k in ("rmspe", "mae", "mape"):
+        assert got[k] == pytest.approx(want[k], rel=1e-12)
