@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.folds import assign_folds
 from panelcast.operators.panel import clean_panel, history_rows, load_panel
 from panelcast.operators.versions import current_versions
-from panelcast.session import cut_lineage
+from panelcast.session import job_dir, write_table
 from panelcast.sources.tables import read_table
 
 
@@ -39,13 +39,14 @@ def loaded_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean history materialised once in the checkpoint folder.
+    """Clean history written once as a Parquet table below the checkpoint folder.
 
     Jobs that read the history from several branches (fold usability, fitted
-    aggregates, scored rows, counts) read this copy, so the raw feed is
-    deduplicated by one shuffle per job rather than once per branch.
+    aggregates, scored rows, counts) read this table, so the raw feed is
+    deduplicated by one shuffle per job rather than once per branch, and each
+    branch reads only the columns it needs.
     """
-    return cut_lineage(clean_history(spark, data_dir))
+    return write_table(clean_history(spark, data_dir), f"{job_dir(spark, 'clean_history')}/rows")
 
 
 def fold_assignment(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> DataFrame:
