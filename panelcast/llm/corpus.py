@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def split_words(text: Column) -> Column:
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, also where ``use`` reads it in a lambda."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def free_name(columns: list[str], wanted: str) -> str:
     """``wanted``, or the first of ``wanted_2``, ``wanted_3``... that no column has."""
     taken, name, n = {c.lower() for c in columns}, wanted, 1
