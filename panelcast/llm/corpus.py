@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
-SPACES = " \t\n\x0b\x0c\r"
+SPACES = r"[\x20\x09-\x0D]+"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -23,8 +23,7 @@ def whole_text(text: Column) -> Column:
 
 def split_words(text: Column) -> Column:
     """The words of a text: maximal runs without white space, in order."""
-    spaced = F.translate(whole_text(text), SPACES, " " * len(SPACES))
-    return F.filter(F.split(spaced, " "), lambda w: w != "")
+    return F.array_remove(F.split(whole_text(text), SPACES), "")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
