@@ -1,9 +1,9 @@
 """Find test items in documents, also with small edits.
 
-An item may differ from the document in ``ERRORS`` of its characters. It is cut
+An item may differ from the document in ``ERRORS`` of its bytes. It is cut
 into one piece more than it may have edits, so at least one piece must stand in
-the document unchanged. An automaton finds all pieces in one pass over the text;
-around each hit, the bit-parallel edit distance decides. Case and white space
+the document unchanged. One pass over the text looks up the start
+of every piece; around each hit, the bit-parallel edit distance decides. Case and white space
 runs don't count.
 
 Edge cases: null or blank texts and items match nothing; repeated items and
@@ -12,32 +12,31 @@ rows are reported each; items are searched in blocks of bounded size.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.corpus import read_corpus
 
-ERRORS = 0.08
-BLOCK_CHARS = 4_000_000  # characters of test items in one automaton
-SPACE = re.compile(r"\s+")
+ERRORS = 0.06
+BLOCK_CHARS = 4_000_000  # characters of test items searched at once
+KEY = 8  # bytes of a piece that are looked up; pieces are longer, as ERRORS is under 1 / KEY
 
 
-def plain(text: str | None) -> str:
-    """Lower case with single spaces."""
-    return SPACE.sub(" ", text or "").strip().lower()
+def plain(text: str | None) -> bytes:
+    """Lower case with single spaces, as UTF-8."""
+    return " ".join((text or "").lower().split()).encode()
 
 
-def nearest(item: str, text: str, budget: int) -> int | None:
+def nearest(item: bytes, text: bytes, budget: int) -> int | None:
     """Least edit distance between ``item`` and any part of ``text``, if within ``budget``.
 
     Myers' algorithm: one bit for each character of the item, one step for each of the text.
     """
-    where: dict[str, int] = {}
+    where: dict[int, int] = {}
     for k, c in enumerate(item):
         where[c] = where.get(c, 0) | 1 << k
     every, last = (1 << len(item)) - 1, 1 << len(item) - 1
@@ -55,39 +54,55 @@ def nearest(item: str, text: str, budget: int) -> int | None:
     return best if best <= budget else None
 
 
-def item_finder(items: list[tuple[int, str]]) -> Callable[[str | None], dict[int, int]]:
-    """A function that gives the items of a text with their edit distance."""
-    automaton, pieces, budgets = ahocorasick.Automaton(), {}, []
-    for n, (_, item) in enumerate(items):
-        budget = int(len(item) * ERRORS)
-        budgets.append(budget)
-        cuts = [len(item) * k // (budget + 1) for k in range(budget + 2)]
-        for a, b in zip(cuts, cuts[1:]):
-            pieces.setdefault(item[a:b], []).append((n, b))
-    for piece, places in pieces.items():
-        automaton.add_word(piece, places)
-    automaton.make_automaton()
-
-    def find(text: str | None) -> dict[int, int]:
-        text, found, seen = plain(text), {}, set()
-        for end, places in automaton.iter(text) if pieces else ():
-            for n, offset in places:
-                item, budget = items[n][1], budgets[n]
-                start = end + 1 - offset
-                if (n, start) in seen:
-                    continue
-                seen.add((n, start))
-                if found.get(n) != 0:
-                    part = text[max(0, start - budget):start + len(item) + budget]
+class ItemFinder:
+    """Finds a block of test items in batches of texts."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.items = items
+        self.short = [n for n, (_, item) in enumerate(items) if len(item) < KEY]
+        self.pieces: dict[int, list[tuple[int, int, bytes]]] = {}
+        for n, (_, item) in enumerate(items):
+            if len(item) >= KEY:
+                pieces = int(len(item) * ERRORS) + 1
+                cuts = [len(item) * k // pieces for k in range(pieces + 1)]
+                for a, b in zip(cuts, cuts[1:]):
+                    self.pieces.setdefault(int.from_bytes(item[a:a + KEY], "little"), []).append((n, a, item[a:b]))
+        self.keys = np.array(sorted(self.pieces), np.uint64)
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[_slot(self.keys)] = True
+
+    def find(self, texts: list[str | None]) -> list[dict[int, int]]:
+        """For each text, the number of each item in it with the least edit distance."""
+        plain_texts = [plain(t) for t in texts]
+        found: list[dict[int, int]] = [{n: 0 for n in self.short if self.items[n][1] in t} for t in plain_texts]
+        joined = b"\0".join(plain_texts) + b"\0" * KEY
+        starts = np.cumsum([0, *(len(t) + 1 for t in plain_texts)])
+        tried = set()
+        for first in range(0, len(joined) - KEY + 1, 1 << 22):
+            count = min(1 << 22, len(joined) - KEY + 1 - first)
+            keys = np.ndarray((count,), "<u8", joined, first, (1,)).astype(np.uint64)
+            hits = np.flatnonzero(self.seen[_slot(keys)])
+            hits = hits[np.isin(keys[hits], self.keys)]
+            for at, key in zip((hits + first).tolist(), keys[hits].tolist()):
+                doc = int(np.searchsorted(starts, at, "right")) - 1
+                text, at = plain_texts[doc], at - int(starts[doc])
+                for n, offset, piece in self.pieces[key]:
+                    if (doc, n, at - offset) in tried or found[doc].get(n) == 0 or not text.startswith(piece, at):
+                        continue
+                    tried.add((doc, n, at - offset))
+                    item, budget = self.items[n][1], int(len(self.items[n][1]) * ERRORS)
+                    part = text[max(0, at - offset - budget):max(0, at - offset + len(item) + budget)]
                     distance = 0 if item in part else nearest(item, part, budget)
                     if distance is not None:
-                        found[n] = min(distance, found.get(n, distance))
+                        found[doc][n] = min(distance, found[doc].get(n, distance))
         return found
 
-    return find
 
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
-def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+
+def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
     """The items in plain form, in lists of bounded size."""
     total = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
@@ -98,12 +113,13 @@ def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id and the edit distance of every item found in a document."""
-    def search(block: list[tuple[int, str]]) -> Callable:
+    def search(block: list[tuple[int, bytes]]) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            find = item_finder(block)
+            finder = ItemFinder(block)
             for batch in batches:
-                ids = batch["doc_id"].to_pylist()
-                rows = [(i, block[n][0], d) for i, t in zip(ids, batch["text"]) for n, d in find(t.as_py()).items()]
+                found = finder.find(batch["text"].to_pylist())
+                rows = [(i, block[n][0], d) for i, items in zip(batch["doc_id"].to_pylist(), found)
+                        for n, d in items.items()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int32()))],
                     names=["doc_id", "item_id", "distance"])
@@ -120,9 +136,9 @@ def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold none of the items."""
     for block in item_blocks(items):
         def clean(batches: Iterator[pa.RecordBatch], block: list = block) -> Iterator[pa.RecordBatch]:
-            find = item_finder(block)
+            finder = ItemFinder(block)
             for batch in batches:
-                yield batch.filter(pa.array([not find(t.as_py()) for t in batch["text"]], pa.bool_()))
+                yield batch.filter(pa.array([not x for x in finder.find(batch["text"].to_pylist())], pa.bool_()))
 
         documents = documents.mapInArrow(clean, documents.schema)
     return documents

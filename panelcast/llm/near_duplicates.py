@@ -20,7 +20,6 @@ another id is there.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -30,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.batches import lower_words, word_hashes
 from panelcast.llm.components import connected_components
 from panelcast.llm.corpus import read_corpus
 from panelcast.session import job_dir, write_table
@@ -38,35 +38,36 @@ BANDS, BAND_ROWS = 24, 6  # a pair at similarity 0.85 shares no band with a chan
 BATCH = 24
 MISS_CHANCE = 1e-5
 BLOCK = 1000
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-MIX = np.random.default_rng(17).integers(1, 2**63, (2, BANDS * BAND_ROWS), dtype=np.uint64) | np.uint64(1)
+FACTORS, OFFSETS = np.random.default_rng(17).integers(0, 2**32, (2, BANDS * BAND_ROWS), dtype=np.uint32)
+FACTORS |= np.uint32(1)
 
 
-def hash_words(words: list[str]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return pd.util.hash_array(np.array(words, dtype=object), categorize=len(words) > 100)
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """For each text, the sorted distinct hashes of its ``width``-word shingles."""
+    words, bounds = lower_words(texts)
+    hashes = word_hashes(words)
+    return [_shingles(hashes[a:b], width) for a, b in zip(bounds, bounds[1:])]
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct hashes of the text's ``width``-word shingles."""
-    words = WORD.findall((text or "").translate(UPPER))
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes, width = hash_words(words), min(width, len(words))
-    out = np.full(len(words) - width + 1, width, np.uint64)
+def _shingles(hashes: np.ndarray, width: int) -> np.ndarray:
+    width = min(width, len(hashes))
+    if not width:
+        return hashes
+    out = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
-        out = (out ^ hashes[k:k + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= hashes[k:k + len(out)]
+        out *= np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return np.unique(out)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """MinHash signature of a set, 32 bits for each hash function."""
-    low = np.full(MIX.shape[1], 2**32 - 1, np.uint32)
-    for at in range(0, len(shingles), 512):
-        part = shingles[at:at + 512, None] * MIX[0] + MIX[1]
-        np.minimum(low, (part >> np.uint64(32)).astype(np.uint32).min(axis=0), out=low)
+    low, high = np.full(len(FACTORS), 2**32 - 1, np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(high), 2048):
+        part = np.multiply(FACTORS[:, None], high[at:at + 2048])
+        part += OFFSETS[:, None]
+        np.minimum(low, part.min(axis=1), out=low)
     return low
 
 
@@ -75,7 +76,7 @@ def fewest_matches(percent: int) -> list[int]:
     """Matches a pair needs after each batch to stay in, from a uniform prior on its similarity."""
     grid = (np.arange(2000) + 0.5) / 2000
     out = []
-    for n in range(BATCH, MIX.shape[1] + 1, BATCH):
+    for n in range(BATCH, len(FACTORS) + 1, BATCH):
         m = np.arange(n + 1)[:, None]
         logs = m * np.log(grid) + (n - m) * np.log1p(-grid)
         weight = np.exp(logs - logs.max(axis=1, keepdims=True))
@@ -111,8 +112,8 @@ def with_shingles(documents: DataFrame, width: int) -> DataFrame:
     """doc_id, set_key, n_shingles, signature and shingles of each document."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                sets = [shingle_set(t, width) for t in part["text"].to_pylist()]
+            for part in (batch.slice(k, 2000) for k in range(0, batch.num_rows, 2000)):
+                sets = shingle_sets(part["text"], width)
                 raw = [s.tobytes() for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array([hashlib.blake2b(r, digest_size=16).digest() for r in raw], pa.binary()),
