@@ -38,22 +38,27 @@ def words_at(data: bytes, count: int, offset: int) -> np.ndarray:
     return np.ndarray((count,), "<u8", data, offset, (1,)).astype(np.uint64)
 
 
-def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Smallest gram hash, first and last start of each run of strings that share it."""
+def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest gram hash, first and last start of each run of strings that share it, and the gram's places in the text."""
     if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 4
     low = np.zeros(len(data) - GRAM + 1, np.uint64)
     for offset in range(0, GRAM, 8):
         low ^= words_at(data, len(low), offset)
         low *= np.uint64(0x9E3779B97F4A7C15)
         low ^= low >> np.uint64(31)
+    grams = low
     width, reach = LENGTH - GRAM + 1, 1
     while 2 * reach <= width:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
     low = np.minimum(low[:len(low) - (width - reach)], low[width - reach:])
     first = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-    return low[first].view(np.int64), first, np.append(first[1:], len(low)) - 1
+    smallest, last = low[first], np.append(first[1:], len(low)) - 1
+    maybe = np.zeros(1 << 16, bool)
+    maybe[smallest & np.uint64(0xFFFF)] = True
+    values, times = np.unique(grams[maybe[grams & np.uint64(0xFFFF)]], return_counts=True)
+    return smallest.view(np.int64), first, last, times[np.searchsorted(values, smallest)]
 
 
 def sort_suffixes(data: bytes, ends: np.ndarray) -> np.ndarray:
@@ -141,15 +146,16 @@ def find_repeats(texts: DataFrame) -> DataFrame:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 found = [segments(d.as_py()) for d in part["data"]]
                 rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-                gram, first, last = (np.concatenate([f[k] for f in found]) for k in range(3))
+                gram, first, last, times = (np.concatenate([f[k] for f in found]) for k in range(4))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram), part["key"].take(pa.array(rows)), pa.array(first.astype(np.int32)),
-                     pa.array(last.astype(np.int32))], names=["gram", "key", "first", "last"])
+                     pa.array(last.astype(np.int32)), pa.array(times.astype(np.int32))],
+                    names=["gram", "key", "first", "last", "times"])
 
-    places = write_table(texts.mapInArrow(cut, "gram long, key binary, first int, last int"),
+    places = write_table(texts.mapInArrow(cut, "gram long, key binary, first int, last int, times int"),
                          f"{job_dir(spark, 'repeats')}/places")
-    again = places.groupBy("gram").count().filter("count > 1").select("gram")
-    wanted = places.join(again, "gram").groupBy("key", "gram", "first", "last").agg(F.count("*").alias("copies"))
+    again = places.groupBy("gram").agg(F.sum("times").alias("times")).filter("times > 1").select("gram")
+    wanted = places.join(again, "gram").drop("times").groupBy("key", "gram", "first", "last").agg(F.count("*").alias("copies"))
     length = F.col("last") - F.col("first") + LENGTH
     parts = texts.join(wanted, "key").select(
         "gram", "key", "first", "copies", F.substring("data", F.col("first") + 1, length).alias("part")).distinct()
