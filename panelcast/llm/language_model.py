@@ -41,7 +41,7 @@ class EliasFano:
     """An ascending sequence of distinct numbers, by their low bits and a unary list of their high parts."""
 
     def __init__(self, arrays: dict[str, np.ndarray], name: str):
-        self.low, self.bits, self.zeros, self.hints = (arrays[f"{name}.{k}"] for k in ("low", "bits", "zeros", "hints"))
+        self.low, self.bits, self.zeros = (arrays[f"{name}.{k}"] for k in ("low", "bits", "zeros"))
         self.shift, self.size = np.uint64(arrays[f"{name}.shift"][0]), len(self.low)
 
     @staticmethod
@@ -54,16 +54,12 @@ class EliasFano:
         bits[high + np.arange(len(values))] = 1
         words = np.packbits(bits, bitorder="little").view(np.uint64)
         zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(words).astype(np.int64))])
-        hints = np.searchsorted(zeros, np.arange(0, zeros[-1] + 64, 64), "right") - 1
         return {f"{name}.low": (values & np.uint64((1 << shift) - 1)).astype(kind), f"{name}.bits": words,
-                f"{name}.zeros": zeros.astype(np.uint32), f"{name}.hints": hints.astype(np.uint32),
-                f"{name}.shift": np.array([shift], np.uint64)}
+                f"{name}.zeros": zeros.astype(np.uint32), f"{name}.shift": np.array([shift], np.uint64)}
 
     def _zero(self, number: np.ndarray) -> np.ndarray:
         """Place of the zero bit with each number, from 0."""
-        word = self.hints[number >> 6].astype(np.int64)
-        while (late := self.zeros[word + 1] <= number).any():
-            word += late
+        word = np.searchsorted(self.zeros, number.astype(np.uint32), "right") - 1
         left = number - self.zeros[word]
         rest, place = ~self.bits[word], np.zeros(len(word), np.int64)
         for step in (32, 16, 8, 4, 2, 1):
@@ -76,19 +72,18 @@ class EliasFano:
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Index of each value, or -1."""
-        out = np.full(len(values), -1)
         if not self.size or not len(values):
-            return out
+            return np.full(len(values), -1)
         high = (values >> self.shift).astype(np.int64)
         low = values & np.uint64((1 << int(self.shift)) - 1)
         at = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) - high + 1, 0)
-        end, rows = self._zero(high) - high, np.arange(len(values))
-        while len(rows := rows[at[rows] < end[rows]]):
-            same = self.low[at[rows]] == low[rows]
-            out[rows[same]] = at[rows[same]]
-            at[rows] += 1
-            rows = rows[~same]
-        return out
+        end = stop = self._zero(high) - high
+        while (open_ := at < end).any():
+            middle = (at + end) // 2
+            less = open_ & (self.low[np.minimum(middle, self.size - 1)] < low)
+            at, end = np.where(less, middle + 1, at), np.where(open_ & ~less, middle, end)
+        hit = (at < stop) & (self.low[np.minimum(at, self.size - 1)] == low)
+        return np.where(hit, at, -1)
 
 
 class Trie:
