@@ -109,7 +109,7 @@ def link_block(keys: list, signatures: np.ndarray, sets: list[np.ndarray], left:
 
 
 def with_shingles(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, set_key, n_shingles, signature and shingles of each document."""
+    """doc_id, set_key, n_shingles, signature and text of each document."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 2000) for k in range(0, batch.num_rows, 2000)):
@@ -118,11 +118,11 @@ def with_shingles(documents: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array([hashlib.blake2b(r, digest_size=16).digest() for r in raw], pa.binary()),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([signature(s).tobytes() for s in sets], pa.binary()), pa.array(raw, pa.binary())],
-                    names=["doc_id", "set_key", "n_shingles", "signature", "shingles"])
+                    pa.array([signature(s).tobytes() for s in sets], pa.binary()), part["text"]],
+                    names=["doc_id", "set_key", "n_shingles", "signature", "text"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        add, "doc_id long, set_key binary, n_shingles long, signature binary, shingles binary")
+        add, "doc_id long, set_key binary, n_shingles long, signature binary, text string")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -145,7 +145,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.col("node").alias("set_key"), "root", "block",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    classes = docs.select("set_key", "signature", "shingles").join(
+    # Texts are half the size of their sets, so they travel and the sets are made anew.
+    classes = docs.select("set_key", "signature", "text").join(
         clusters.select(F.col("node").alias("set_key")), "set_key", "left_semi").dropDuplicates(["set_key"])
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
@@ -153,7 +154,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         both = group["low"].iloc[0] != group["high"].iloc[0]
         left = int((group["block"] == group["low"]).sum()) if both else len(group)
         signatures = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(len(group), -1)
-        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+        sets = shingle_sets(pa.array(group["text"], pa.string()), width)
         return pd.DataFrame(link_block(group["set_key"].tolist(), signatures, sets, left, percent), columns=["a", "b"])
 
     links = pairs.join(classes, "set_key").groupBy("root", "low", "high").applyInPandas(link, "a binary, b binary")
