@@ -27,13 +27,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import lower_words, word_hashes
+from panelcast.llm.batches import distinct_hashes, lower_words
 from panelcast.llm.corpus import read_corpus
 from panelcast.session import job_dir, write_table
 
 LEVEL_SIZE = 8_000_000
 LEAST_WORD, LEAST_PAIR = 5, 2  # counts from which words and pairs enter the trie
 DISCOUNT = 0.75
+PART_ROWS = 2500  # texts whose tokens a task holds at once
 END = np.uint64(1)  # stands for the end of a text, and for the context of its first word
 
 
@@ -109,19 +110,19 @@ def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted((levels[1:] + levels[:-1]) / 2, values).astype(np.uint8), levels
 
 
-def read_sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, an end after each, and the number of tokens of each."""
-    words, bounds = lower_words(batch["text"])
-    return np.insert(word_hashes(words), bounds[1:], END), np.diff(bounds) + 1
+def read_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of the batches with the hashes of their distinct words, each token's place among them, and text lengths.
 
-
-def before(tokens: np.ndarray) -> np.ndarray:
-    """Each token's context, the token before it."""
-    return np.concatenate([[END], tokens[:-1]]).astype(np.uint64)
+    Each text has an end as its last token; the end's hash is the last one.
+    """
+    for batch in batches:
+        for part in (batch.slice(k, PART_ROWS) for k in range(0, batch.num_rows, PART_ROWS)):
+            words, bounds = lower_words(part["text"])
+            hashes = np.append(distinct_hashes(words), END)
+            yield part, hashes, np.insert(np.asarray(words.indices), bounds[1:], len(hashes) - 1), np.diff(bounds) + 1
 
 
-def _counted(values: np.ndarray) -> pa.RecordBatch:
-    values, counts = np.unique(values, return_counts=True)
+def _counted(values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "n"])
 
 
@@ -169,14 +170,15 @@ def score_texts(documents: DataFrame, learn: DataFrame) -> DataFrame:
     path = job_dir(spark, "language_model")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _counted(read_sequences(batch)[0])
+        for _, hashes, tokens, _ in read_sequences(batches):
+            counts = np.bincount(tokens, minlength=len(hashes))
+            yield _counted(hashes[counts > 0], counts[counts > 0])
 
     def total(found: DataFrame) -> DataFrame:
         return found.groupBy("key").agg(F.sum("n").alias("n"))
 
     words = write_table(total(learn.select("text").mapInArrow(count_words, "key long, n long")), f"{path}/words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     keys, counts = often(words, LEAST_WORD)
     if END not in keys:
         keys, counts = np.insert(keys, 0, END), np.insert(counts, 0, sum(r["n"] for r in words.filter("key = 1").collect()))
@@ -186,15 +188,15 @@ def score_texts(documents: DataFrame, learn: DataFrame) -> DataFrame:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = open_trie(name, places)
-        for batch in batches:
-            found = trie.known(read_sequences(batch)[0])
+        for _, hashes, tokens, _ in read_sequences(batches):
+            found = trie.known(hashes)[tokens]
             context = np.concatenate([[trie.known(np.array([END]))[0]], found[:-1]])
             both = (found >= 0) & (context >= 0)
-            yield _counted(trie.pair(context[both], found[both]))
+            yield _counted(*np.unique(trie.pair(context[both], found[both]), return_counts=True))
 
     pairs, pair_counts = often(total(learn.select("text").mapInArrow(count_pairs, "key long, n long")), LEAST_PAIR)
     context, word = (pairs // np.uint64(len(keys))).astype(np.int64), (pairs % np.uint64(len(keys))).astype(np.int64)
-    single = (counts + 1) / (tokens + distinct + 1)
+    single = (counts + 1) / (n_tokens + distinct + 1)
     own = (pair_counts - DISCOUNT) / np.maximum(counts[context], 1)
     # What a context's successors in the trie leave is spread over all words by frequency.
     left = np.clip(1 - np.bincount(context, own, len(keys)), 1e-9, 1)
@@ -202,26 +204,26 @@ def score_texts(documents: DataFrame, learn: DataFrame) -> DataFrame:
     left_codes, left_levels = quantise(np.log10(left))
     name_full, places_full = ship(spark, arrays | EliasFano.pack(pairs, len(keys)**2, "pairs") | {
         "pair": codes, "pair_levels": levels, "left": left_codes, "left_levels": left_levels})
-    unseen = np.log10(1 / (tokens + distinct + 1))
+    unseen = np.log10(1 / (n_tokens + distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = open_trie(name_full, places_full)
         a = trie.arrays
-        for batch in batches:
-            sequence, lengths = read_sequences(batch)
-            found = trie.known(sequence)
+        for batch, hashes, tokens, lengths in read_sequences(batches):
+            at_word = trie.known(hashes)
+            found = at_word[tokens]
             starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
             context = np.concatenate([[-1], found[:-1]])
             context[starts] = trie.known(np.array([END]))[0]
             in_trie = found >= 0
-            base = np.where(in_trie, np.log10(a["counts"][found] + 1.0) + unseen, 0.0)
+            base = np.where(at_word >= 0, np.log10(a["counts"][at_word] + 1.0) + unseen, 0.0)[tokens]
             model = base + np.where(context >= 0, a["left_levels"][a["left"][context]], 0.0)
             both = np.flatnonzero(in_trie & (context >= 0))
             at = trie.pairs.find(trie.pair(context[both], found[both]))
             model[both[at >= 0]] = a["pair_levels"][a["pair"][at[at >= 0]]]
             seen = in_trie & (a["counts"][found] > 0)
             rare_at = np.concatenate([[0], np.cumsum(np.add.reduceat(~in_trie, starts, dtype=np.int64))]).astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(rare_at), pa.array(sequence[~in_trie].view(np.int64)))
+            rare = pa.ListArray.from_arrays(pa.array(rare_at), pa.array(hashes[tokens[~in_trie]].view(np.int64)))
             columns = [*(batch[c] for c in others), pa.array(lengths.astype(np.int64)),
                        pa.array(np.add.reduceat(seen, starts, dtype=np.int64)), pa.array(np.add.reduceat(base, starts)),
                        pa.array(np.add.reduceat(model, starts)), rare]
@@ -237,7 +239,7 @@ def score_texts(documents: DataFrame, learn: DataFrame) -> DataFrame:
     rest = F.coalesce("rest", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         *others, "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base_score") + rest).alias("base_score"),
+        F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("base_score") + rest).alias("base_score"),
         (F.col("score") + rest).alias("score"))
 
 
