@@ -35,6 +35,7 @@ LEVEL_SIZE = 8_000_000
 LEAST_WORD, LEAST_PAIR = 5, 2  # counts from which words and pairs enter the trie
 DISCOUNT = 0.75
 PART_ROWS = 2500  # texts whose tokens a task holds at once
+LOOKUPS = 1 << 18  # numbers looked up at once, so that they stay in the processor's cache
 END = np.uint64(1)  # stands for the end of a text, and for the context of its first word
 
 
@@ -68,21 +69,41 @@ class EliasFano:
             over = left >= part
             left -= part * over
             place += step * over
-            rest = np.where(over, rest >> np.uint64(step), rest)
+            rest >>= np.uint64(step) * over.astype(np.uint64)
         return word * 64 + place
 
+    def _next_zero(self, place: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Place of the zero bit after ``place``, which has the given number."""
+        rest = (~self.bits[place >> 6] >> (place & 63).astype(np.uint64)) >> np.uint64(1)
+        lowest = rest & (~rest + np.uint64(1))
+        found = place + 1 + np.bitwise_count(lowest - np.uint64(1))
+        beyond = np.flatnonzero(rest == 0)
+        found[beyond] = self._zero(number[beyond])
+        return found
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """Index of each value, or -1."""
         if not self.size or not len(values):
             return np.full(len(values), -1)
+        found = np.empty(len(values), np.int64)
+        for k in range(0, len(values), LOOKUPS):
+            order = np.argsort(values[k:k + LOOKUPS])  # neighbours in the level are then read together
+            found[k:k + LOOKUPS][order] = self._find(values[k:k + LOOKUPS][order])
+        return found
+
+    def _find(self, values: np.ndarray) -> np.ndarray:
         high = (values >> self.shift).astype(np.int64)
         low = values & np.uint64((1 << int(self.shift)) - 1)
-        at = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) - high + 1, 0)
-        end = stop = self._zero(high) - high
-        while (open_ := at < end).any():
-            middle = (at + end) // 2
-            less = open_ & (self.low[np.minimum(middle, self.size - 1)] < low)
-            at, end = np.where(less, middle + 1, at), np.where(open_ & ~less, middle, end)
+        before = self._zero(np.maximum(high - 1, 0))
+        at = np.where(high > 0, before - high + 1, 0)
+        stop = np.where(high > 0, self._next_zero(before, high), before) - high
+        end, open_ = stop.copy(), np.flatnonzero(at < stop)
+        while len(open_):
+            middle = (at[open_] + end[open_]) // 2
+            less = self.low[middle] < low[open_]
+            at[open_[less]] = middle[less] + 1
+            end[open_[~less]] = middle[~less]
+            open_ = open_[at[open_] < end[open_]]
         hit = (at < stop) & (self.low[np.minimum(at, self.size - 1)] == low)
         return np.where(hit, at, -1)
 
@@ -194,7 +215,8 @@ def score_texts(documents: DataFrame, learn: DataFrame) -> DataFrame:
             both = (found >= 0) & (context >= 0)
             yield _counted(*np.unique(trie.pair(context[both], found[both]), return_counts=True))
 
-    pairs, pair_counts = often(total(learn.select("text").mapInArrow(count_pairs, "key long, n long")), LEAST_PAIR)
+    found_pairs = total(learn.select("text").mapInArrow(count_pairs, "key long, n long")).filter(F.col("n") >= LEAST_PAIR)
+    pairs, pair_counts = often(write_table(found_pairs, f"{path}/pairs"), LEAST_PAIR)
     context, word = (pairs // np.uint64(len(keys))).astype(np.int64), (pairs % np.uint64(len(keys))).astype(np.int64)
     single = (counts + 1) / (n_tokens + distinct + 1)
     own = (pair_counts - DISCOUNT) / np.maximum(counts[context], 1)
