@@ -47,25 +47,6 @@ HOLIDAY_CODES = {"0": 0, "a": 1, "b": 2, "c": 3}
 HOLDOUT_WEEKS = 6
 
 
-@dataclass(frozen=True)
-class PanelColumns:
-    """Names of the key, date, target and flag columns of a store panel."""
-
-    store: str = "store_id"
-    date: str = "date"
-    dow: str = "day_of_week"
-    target: str = "sales"
-    customers: str = "customers"
-    open: str = "open"
-    promo: str = "promo"
-    holiday: str = "state_holiday"
-    fold: str = "fold_no"
-    role: str = "role"
-
-
-COLS = PanelColumns()
-
-
 @dataclass(frozen=True)
 class GBTSettings:
     """Boosted-tree settings in the workflow's own terms.

@@ -141,25 +141,6 @@ def apply_store_aggregates(assigned: DataFrame) -> DataFrame:
     return attach_store_aggregates(rows, F.col("role") == "train", fold_fallbacks(assigned))
 
 
-def median_levels(assigned: DataFrame) -> DataFrame:
-    """Exact training medians per fold at (store, weekday), store and chain level."""
-    train = training(assigned)
-    sd = train.groupBy(FOLD, "store_id", "day_of_week").agg(
-        F.lit("store_dow").alias("level"), F.count("*").alias("n"),
-        F.median("sales").alias("median_sales"))
-    st = train.groupBy(FOLD, "store_id").agg(
-        F.lit("store").alias("level"), F.count("*").alias("n"),
-        F.median("sales").alias("median_sales"))
-    gl = exact_median_by_counts(train, [FOLD], "sales", "median_sales").join(
-        train.groupBy(FOLD).agg(F.count("*").alias("n")), FOLD)
-    gl = gl.select(FOLD, F.lit(None).cast("bigint").alias("store_id"),
-                   F.lit(None).cast("int").alias("day_of_week"), F.lit("global").alias("level"),
-                   "n", "median_sales")
-    cols = [FOLD, "level", "store_id", "day_of_week", "n", "median_sales"]
-    st = st.withColumn("day_of_week", F.lit(None).cast("int"))
-    return sd.select(*cols).unionByName(st.select(*cols)).unionByName(gl.select(*cols))
-
-
 def approx_median_levels(assigned: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate medians per fold at three levels, one grouping-sets aggregate.
 

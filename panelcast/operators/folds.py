@@ -79,11 +79,6 @@ def fold_bounds(assigned: DataFrame) -> DataFrame:
     )
 
 
-def last_usable_fold(assigned: DataFrame) -> DataFrame:
-    """One row: the largest usable ``fold_no``."""
-    return assigned.agg(F.max("fold_no").alias("fold_no"))
-
-
 def holdout_split(history: DataFrame, weeks: int = HOLDOUT_WEEKS) -> DataFrame:
     """Train up to the global last date minus ``7 * weeks`` days, validation after."""
     cutoff = history.agg(F.date_sub(F.max("date"), 7 * weeks).alias("_cutoff"))
@@ -91,11 +86,3 @@ def holdout_split(history: DataFrame, weeks: int = HOLDOUT_WEEKS) -> DataFrame:
             .withColumn("role", F.when(F.col("date") <= F.col("_cutoff"), "train").otherwise("val"))
             .withColumn("fold_no", F.lit(0))
             .drop("_cutoff"))
-
-
-def trainable_rows(assigned: DataFrame) -> DataFrame:
-    return assigned.filter(F.col("trainable") == 1)
-
-
-def training_rows(assigned: DataFrame) -> DataFrame:
-    return assigned.filter((F.col("trainable") == 1) & (F.col("role") == "train"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import aggregates as agg
 from panelcast.operators import baselines, scoring
+from panelcast.operators.forecasters import MedianForecaster
 from panelcast.operators.folds import fold_bounds as fold_bounds_table
 from panelcast.operators.folds import holdout_split as holdout
 from panelcast.operators.panel import future_rows, history_rows
@@ -95,18 +96,14 @@ def latest_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_median_forecast(panel: DataFrame) -> DataFrame:
     """Forecast every future row by the store-weekday median of all trainable history.
 
-    Falls back to the store median and then the chain median; 0.0 on closed days.
+    Falls back to the store median and then the chain median; 0.0 on closed days,
+    and on all days where no history row is trainable.
     """
-    hist = history_rows(panel).filter((F.col("open") == 1) & (F.col("sales") > 0))
-    train = hist.select(F.lit(0).alias("fold_no"), "store_id", "day_of_week", "sales")
-    sd = train.groupBy("store_id", "day_of_week").agg(F.median("sales").alias("_sd"))
-    st = train.groupBy("store_id").agg(F.median("sales").alias("_s"))
-    chain = agg.exact_median_by_counts(train, ["fold_no"], "sales", "_chain").drop("fold_no")
-    fut = future_rows(panel).select("id", "store_id", "day_of_week", "open")
-    out = (fut.join(sd, ["store_id", "day_of_week"], "left").join(st, "store_id", "left")
-           .crossJoin(F.broadcast(chain)))
-    sales = F.when(F.col("open") == 0, F.lit(0.0)).otherwise(F.coalesce("_sd", "_s", "_chain"))
-    return out.select("id", sales.alias("sales"))
+    train = history_rows(panel).filter((F.col("open") == 1) & (F.col("sales") > 0))
+    future = future_rows(panel).select("id", "store_id", "day_of_week", "open")
+    forecast = MedianForecaster().fit(train).transform(future)
+    sales = F.when(F.col("open") == 0, F.lit(0.0)).otherwise(F.coalesce("prediction", F.lit(0.0)))
+    return forecast.select("id", sales.alias("sales"))
 
 
 def forecast_future_median(spark: SparkSession, data_dir: str) -> DataFrame:

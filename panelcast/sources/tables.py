@@ -63,8 +63,3 @@ STORE_ATTRIBUTES = [f.name for f in STORE_INFO_SCHEMA.fields if f.name != "store
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All four input tables, keyed by name."""
-    return {name: read_table(spark, data_dir, name) for name in SCHEMAS}

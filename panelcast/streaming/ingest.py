@@ -3,7 +3,7 @@
 The feed is read as a file stream with the declared schema. Every
 micro-batch is upserted into the current table (see
 ``panelcast.sources.current_table``): only the month partitions a batch
-touches are rewritten. Progress lives in the checkpoint location, so a
+touches are rewritten, and one atomic step switches to them. Progress lives in the checkpoint location, so a
 restarted job resumes after the last committed batch; a batch interrupted
 after its upsert but before its commit is replayed with the same rows, and
 the version merge makes the replay a no-op. Late rows are never dropped:

@@ -137,3 +137,11 @@ def test_estimator_evaluate_matches_fold_metrics_on_sample(spark, small_dir):
     assert got["n"] == want["n_val"] and got["n_scored"] == want["n_scored"]
     for k in ("rmspe", "mae", "mape"):
         assert got[k] == pytest.approx(want[k], rel=1e-12)
+
+
+def test_future_days_are_forecast_without_history(spark):
+    from panelcast.plans.backtest import future_median_forecast
+    panel = spark.createDataFrame(
+        [("history", None, 1, 1, 0, 0), ("future", 7, 1, 1, 1, None), ("future", 8, 2, 3, None, None)],
+        "role string, id long, store_id long, day_of_week int, open int, sales long")
+    assert sorted(map(tuple, future_median_forecast(panel).collect())) == [(7, 0.0), (8, 0.0)]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.versions import current_versions
-from panelcast.sources.csv import read_typed_csv
+from panelcast.sources import current_table
+from panelcast.sources.csv import read_typed_csv, write_ordered_csv
 from panelcast.sources.current_table import read_current, upsert_current
 from panelcast.sources.tables import STORE_DAYS_SCHEMA
 from panelcast.streaming.ingest import run_ingest
@@ -103,3 +104,30 @@ def test_stream_restart_gives_same_table(spark, scratch):
     want = current_versions(df)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_stop_before_the_switch_leaves_the_table_whole(spark, scratch, monkeypatch):
+    base = feed(spark, [row(1, D(2015, 1, d), d, T(2015, 1, 31)) for d in range(1, 20)])
+    late = feed(spark, [row(1, D(2015, 1, 3), 700, T(2015, 2, 1)), row(2, D(2015, 2, 1), 5, T(2015, 2, 2))])
+    path = f"{scratch}/stopped-{uuid.uuid4().hex}"
+    upsert_current(spark, base, path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(current_table, "_switch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_current(spark, late, path)
+    assert sorted(read_current(spark, path).collect()) == sorted(current_versions(base).collect())
+    upsert_current(spark, late, path)
+    assert sorted(read_current(spark, path).collect()) == sorted(current_versions(base.unionByName(late)).collect())
+
+
+def test_single_csv_file_is_in_order(spark, scratch):
+    path = f"{scratch}/ordered-{uuid.uuid4().hex}"
+    write_ordered_csv(spark.range(5000).select("id", (F.col("id") / 2).alias("sales")).repartition(7), path, "id")
+    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
+    with open(f"{path}/{parts[0]}") as lines:
+        ids = [line.split(",")[0] for line in lines]
+    assert len(parts) == 1 and ids == ["id", *map(str, range(5000))]

@@ -12,15 +12,13 @@ def _score(spark, actual, pred):
 
 
 @pytest.mark.parametrize("actual,pred,key,expected", [
-    ([100, 200, 300], [100, 200, 300], "rmspe", 0.0),
-    ([100, 200, 300], [100, 200, 300], "mae", 0.0),
-    ([100, 200, 400], [90, 180, 360], "rmspe", 0.1),
-    ([100, 200, 400], [90, 180, 360], "mape", 0.1),
-    ([0, 100, 100], [50, 90, 110], "rmspe", 0.1),
-    ([0, 0, 0], [1, 2, 3], "rmspe", 0.0),
-    ([100], [80], "rmspe", 0.2),
-    ([10, 20], [12, 18], "mae", 2.0),
-    ([100, 200], [90, 180], "rmspe", 0.1),
+    ([8, 12, 20], [10, 9, 15], "rmspe", 1 / 4),       # every error is a quarter of its actual
+    ([8, 12, 20], [10, 9, 15], "mae", 10 / 3),        # 2, 3 and 5
+    ([10, 10], [11, 17], "rmspe", 0.5),               # mean of 0.01 and 0.49 is 0.25
+    ([10, 10], [11, 17], "mape", 0.4),                # mean of 0.1 and 0.7
+    ([0, 40], [6, 30], "mape", 1 / 4),                # a zero actual has no relative error
+    ([0, 40], [6, 30], "mae", 8.0),                   # but counts in the absolute one
+    ([0], [3], "rmspe", 0.0),
 ])
 def test_metric_cases(spark, actual, pred, key, expected):
     assert _score(spark, actual, pred)[key] == pytest.approx(expected, abs=1e-12)
