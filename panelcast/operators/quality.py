@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import iso_weekday
 from panelcast.functions.holiday import normalize_holiday_code
-from panelcast.operators.panel import IMPUTED_ATTRIBUTES, clean_store_columns
+from panelcast.operators.panel import IMPUTED_ATTRIBUTES, clean_panel
 from panelcast.sources.tables import STORE_DAYS_COLUMNS
 
 QUALITY_CHECKS = [
@@ -37,28 +37,25 @@ def history_quality_checks(store_days: DataFrame, store_info: DataFrame) -> Data
                .agg(F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0)).alias("dup_key")))
     dup_row = (store_days.groupBy(*STORE_DAYS_COLUMNS).agg(F.count("*").alias("c"))
                .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("dup_row")))
-    unknown = (store_days.join(store_info.select("store_id"), "store_id", "left_anti")
-               .agg(F.count("*").alias("unknown_store")))
+    by_store = store_days.groupBy("store_id").agg(F.count("*").alias("c"))
+    unknown = (by_store.join(store_info.select("store_id"), "store_id", "left_anti")
+               .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("unknown_store")))
     wide = flags.crossJoin(dup_key).crossJoin(dup_row).crossJoin(unknown)
     stack = ", ".join(f"'{c}', cast(`{c}` as bigint)" for c in QUALITY_CHECKS)
     return wide.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) as (check, failing_rows)")
 
 
 def imputation_audit(panel: DataFrame) -> DataFrame:
-    """Per imputed attribute: panel rows filled, and rows still null after cleaning.
-
-    Raises when any imputed attribute stays null.
-    """
-    fills = clean_store_columns()
-    counts = panel.agg(*[
+    """Per imputed attribute: panel rows filled, and rows still null after cleaning."""
+    missing = {f"{a}__missing": F.col(a).isNull() for a in IMPUTED_ATTRIBUTES}
+    counts = clean_panel(panel.withColumns(missing)).agg(*[
         x for a in IMPUTED_ATTRIBUTES for x in (
-            F.count_if(F.col(a).isNull()).alias(f"{a}__filled"),
-            F.count_if(fills[a].isNull()).alias(f"{a}__remaining"),
+            F.count_if(f"{a}__missing").alias(f"{a}__filled"),
+            F.count_if(F.col(a).isNull()).alias(f"{a}__remaining"),
         )
     ])
     stack = ", ".join(f"'{a}', `{a}__filled`, `{a}__remaining`" for a in IMPUTED_ATTRIBUTES)
-    out = counts.selectExpr(f"stack({len(IMPUTED_ATTRIBUTES)}, {stack}) as (attribute, filled, remaining)")
-    return out
+    return counts.selectExpr(f"stack({len(IMPUTED_ATTRIBUTES)}, {stack}) as (attribute, filled, remaining)")
 
 
 def assert_no_remaining(audit: DataFrame) -> None:
