@@ -1,33 +1,38 @@
 """Byte-level BPE: encode texts to token ids and decode them again.
 
-A text is split by a pattern, and in each distinct piece neighbouring byte
-strings are merged in order of their rank until no ranked pair is left. Decoding
-joins the ids' byte strings. Ids equal those of the usual libraries for the same
-rank file and pattern, without special tokens.
+A text is split by a pattern into words. In a distinct word, neighbouring byte
+strings are merged in order of their rank until no ranked pair is left: a fold
+of Spark's higher-order functions over the word's bytes, with the ranks as a
+literal map. The words that stand most often in the texts are merged once and
+then looked up; all others are merged where they stand. Decoding joins the ids'
+byte strings. Ids equal those of the usual libraries for the same rank file and
+pattern, without special tokens.
+
+Bytes are held as the characters U+0000 to U+00FF, so that string functions work on them.
 
 Edge cases: a null text encodes like an empty one, to no ids; repeated rows each
-get their result; pieces of any length merge in near-linear time.
+get their result; words of any length are merged whole.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
-import heapq
+import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+import zlib
 
-import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.corpus import read_corpus
+from panelcast.llm.corpus import bind, read_corpus, whole_text
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# (?U) lets \s stand for all white space of Unicode.
+PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KNOWN_PIECES = 400_000  # pieces a task remembers; it starts anew beyond them
+KNOWN_WORDS = 50_000  # frequent words that are merged once; bounds what each task is sent
+SLOTS = 1 << 15
+OPEN, CLOSE = "Ā", "ā"  # stand around each byte string of a word; no byte is written like them
+NO_RANK = 2**31 - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,86 +41,83 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
-    """Token ids of one piece."""
-    if piece in ranks:
-        return (ranks[piece],)
-    parts: list[bytes | None] = [piece[k:k + 1] for k in range(len(piece))]
-    before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
-    pairs = [(rank, k, 2) for k in range(len(parts) - 1) if (rank := ranks.get(piece[k:k + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, k, size = heapq.heappop(pairs)
-        left, n = parts[k], after[k]
-        if left is None or n >= len(parts) or len(left) + len(parts[n]) != size:
-            continue  # one of the two has been merged since
-        parts[k], parts[n], after[k] = left + parts[n], None, after[n]
-        if after[k] < len(parts):
-            before[after[k]] = k
-        for a, b in ((before[k], k), (k, after[k])):
-            if a >= 0 and b < len(parts):
-                both = parts[a] + parts[b]
-                if (rank := ranks.get(both)) is not None:
-                    heapq.heappush(pairs, (rank, a, len(both)))
-    return tuple(ranks[p] for p in parts if p is not None)
-
-
-class ByteBpe(dict):
-    """Encoder that remembers the ids of the distinct pieces it has merged."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.split = regex.compile(PATTERN).findall
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= KNOWN_PIECES:
-            self.clear()
-        ids = self[piece] = merge_piece(piece.encode(), self.ranks)
-        return ids
-
-    def encode(self, text: str | None) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text or ""))))
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+def literal_map(entries: dict[str, object], value_type: str) -> Column:
+    """A literal map, dealt into slots by the keys' checksums, as a lookup reads a map from its start."""
+    slots: list[dict[str, object]] = [{} for _ in range(SLOTS)]
+    for key, value in entries.items():
+        slots[zlib.crc32(key.encode()) % SLOTS][key] = value
+    return F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{value_type}>>")
+
+
+def look_up(table: Column, key: Column) -> Column:
+    """The key's value in a ``literal_map``, or null."""
+    slot = F.crc32(key.cast("binary")).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
+    return F.try_element_at(F.get(table, slot), key)
+
+
+def merge_word(word: Column, ranks: Column) -> Column:
+    """Token ids of one word."""
+    data = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
+
+    def parts(text: Column) -> Column:
+        return F.split(F.substring(text, F.lit(2), F.length(text) - 2), CLOSE + OPEN)
+
+    def merge_best(text: Column, found: Column) -> Column:
+        def ranked(k: Column) -> Column:
+            rank = look_up(ranks, F.concat(F.get(found, k - 1), F.get(found, k)))
+            return F.struct(F.coalesce(rank, F.lit(NO_RANK)).alias("rank"), k.alias("k"))
+
+        def merge(best: Column) -> Column:
+            left, right = F.get(found, best["k"] - 1), F.get(found, best["k"])
+            merged = F.replace(text, F.concat(F.lit(OPEN), left, F.lit(CLOSE + OPEN), right, F.lit(CLOSE)),
+                               F.concat(F.lit(OPEN), left, right, F.lit(CLOSE)))
+            done = best["rank"] == NO_RANK
+            return F.struct(F.when(done, text).otherwise(merged).alias("text"), done.alias("done"))
+
+        pairs = F.transform(F.sequence(F.lit(1), F.size(found) - 1), ranked)
+        return F.when(F.size(found) < 2, F.struct(text.alias("text"), F.lit(True).alias("done"))).otherwise(
+            bind(F.array_min(pairs), merge))
+
+    def step(state: Column, _: Column) -> Column:
+        return F.when(state["done"], state).otherwise(
+            bind(parts(state["text"]), lambda found: merge_best(state["text"], found)))
+
+    def fold(data: Column) -> Column:
+        single = F.regexp_replace(data, "(?s)(.)", f"{OPEN}$1{CLOSE}")
+        start = F.struct(single.alias("text"), F.lit(False).alias("done"))
+        merged = F.aggregate(F.sequence(F.lit(1), F.length(data)), start, step, lambda state: parts(state["text"]))
+        return bind(look_up(ranks, data), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(
+            F.transform(merged, lambda part: look_up(ranks, part))))
+
+    return bind(data, fold)
 
 
 def encode_texts(documents: DataFrame, rank_file: str) -> DataFrame:
     """doc_id and the token ids of each text."""
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    ranks = literal_map({token.decode("latin-1"): rank for token, rank in read_ranks(rank_file).items()}, "int")
+    words = F.regexp_extract_all(whole_text(F.col("text")), F.lit(PATTERN), F.lit(0))
+    frequent = documents.select(F.explode(words).alias("word")).groupBy("word").count().orderBy(
+        F.desc("count"), "word").limit(KNOWN_WORDS)
+    known = literal_map({r.word: r.ids for r in frequent.select(
+        "word", merge_word(F.col("word"), ranks).alias("ids")).collect()}, "array<int>")
+    ids = F.flatten(F.transform(words, lambda word: F.coalesce(look_up(known, word), merge_word(word, ranks))))
+    return documents.select(F.col("doc_id").cast("long"), ids.alias("ids"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks.value)
-        for batch in batches:
-            for part in (batch.slice(k, 1000) for k in range(0, batch.num_rows, 1000)):
-                ids = pa.array([bpe.encode(t.as_py()) for t in part["text"]], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], names=["doc_id", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+def decode_ids(ids: Column, rank_file: str) -> Column:
+    """The bytes that token ids stand for."""
+    token = {rank: token.decode("latin-1") for token, rank in read_ranks(rank_file).items()}
+    tokens = F.from_json(F.lit(json.dumps([token.get(k) for k in range(max(token) + 1)])), "array<string>")
+    return F.encode(F.array_join(F.transform(ids, lambda k: F.get(tokens, k)), ""), "ISO-8859-1")
 
 
 def digest_round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
     """doc_id, n_tokens and digests of each text's ids and of what they decode to."""
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks.value)
-        names = {rank: str(rank) for rank in bpe.tokens}
-        for batch in batches:
-            counts, listed, decoded = [], [], []
-            for text in batch["text"]:
-                ids = bpe.encode(text.as_py())
-                counts.append(len(ids))
-                listed.append(hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(listed, pa.string()),
-                                              pa.array(decoded, pa.string())],
-                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    ids = F.col("ids")
+    return encode_texts(documents, rank_file).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(ids, rank_file), 256).alias("decoded_sha256"))
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
