@@ -29,7 +29,7 @@ from panelcast.llm.corpus import read_corpus, whole_text
 from panelcast.session import job_dir, write_table
 
 LENGTH = 200
-GRAM = 24
+GRAM = 64  # a power of two
 BUCKET_BYTES = 4_000_000  # text that one sort holds, on average
 
 
@@ -42,11 +42,14 @@ def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     """Smallest gram hash, first and last start of each run of strings that share it, and the gram's places in the text."""
     if len(data) < LENGTH:
         return (np.empty(0, np.int64),) * 4
-    low = np.zeros(len(data) - GRAM + 1, np.uint64)
-    for offset in range(0, GRAM, 8):
-        low ^= words_at(data, len(low), offset)
+    low, reach = words_at(data, len(data) - 7, 0), 8
+    while True:
         low *= np.uint64(0x9E3779B97F4A7C15)
         low ^= low >> np.uint64(31)
+        if reach == GRAM:
+            break
+        low = low[:-reach] * np.uint64(3) + low[reach:]
+        reach *= 2
     grams = low
     width, reach = LENGTH - GRAM + 1, 1
     while 2 * reach <= width:
@@ -157,8 +160,8 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     again = places.groupBy("gram").agg(F.sum("times").alias("times")).filter("times > 1").select("gram")
     wanted = places.join(again, "gram").drop("times").groupBy("key", "gram", "first", "last").agg(F.count("*").alias("copies"))
     length = F.col("last") - F.col("first") + LENGTH
-    parts = texts.join(wanted, "key").select(
-        "gram", "key", "first", "copies", F.substring("data", F.col("first") + 1, length).alias("part")).distinct()
+    parts = texts.dropDuplicates(["key"]).join(wanted, "key").select(
+        "gram", "key", "first", "copies", F.substring("data", F.col("first") + 1, length).alias("part"))
     size = places.agg(F.sum(F.col("last") - F.col("first") + LENGTH)).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
 
