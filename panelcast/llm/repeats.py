@@ -3,8 +3,9 @@
 A string of ``LENGTH`` bytes that starts at two or more places goes, wherever it
 stands. Strings are brought together by content: the smallest hash among a
 string's ``GRAM``-byte grams names its bucket, so equal strings share one, and
-neighbouring strings mostly do too and travel as one segment of text. Only
-segments whose gram occurs again are moved.
+neighbouring strings mostly do too and travel as one segment of text. Where all
+segments of a gram stand elsewhere as they are, all their strings are repeated.
+Text is moved only for grams that occur again with other surroundings.
 
 Each bucket's suffixes are sorted in two stages: those smaller than their
 successor directly, the others induced from them by scanning the buckets of first
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from panelcast.session import job_dir, write_table
 
 LENGTH = 200
 GRAM = 64  # a power of two
-BUCKET_BYTES = 4_000_000  # text that one sort holds, on average
+BUCKET_BYTES = 1_000_000  # text that one sort holds, on average
 
 
 def words_at(data: bytes, count: int, offset: int) -> np.ndarray:
@@ -38,10 +40,10 @@ def words_at(data: bytes, count: int, offset: int) -> np.ndarray:
     return np.ndarray((count,), "<u8", data, offset, (1,)).astype(np.uint64)
 
 
-def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Smallest gram hash, first and last start of each run of strings that share it, and the gram's places in the text."""
+def segments(data: bytes) -> tuple[np.ndarray, ...]:
+    """Smallest gram hash, first and last start of each run of strings that share it, the gram's places in the text, and the run's hash."""
     if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
     low, reach = words_at(data, len(data) - 7, 0), 8
     while True:
         low *= np.uint64(0x9E3779B97F4A7C15)
@@ -61,7 +63,9 @@ def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     maybe = np.zeros(1 << 16, bool)
     maybe[smallest & np.uint64(0xFFFF)] = True
     values, times = np.unique(grams[maybe[grams & np.uint64(0xFFFF)]], return_counts=True)
-    return smallest.view(np.int64), first, last, times[np.searchsorted(values, smallest)]
+    whole = [xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
+    return (smallest.view(np.int64), first, last, times[np.searchsorted(values, smallest)],
+            np.array(whole, np.uint64).view(np.int64))
 
 
 def sort_suffixes(data: bytes, ends: np.ndarray) -> np.ndarray:
@@ -149,20 +153,24 @@ def find_repeats(texts: DataFrame) -> DataFrame:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 found = [segments(d.as_py()) for d in part["data"]]
                 rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-                gram, first, last, times = (np.concatenate([f[k] for f in found]) for k in range(4))
+                gram, first, last, times, whole = (np.concatenate([f[k] for f in found]) for k in range(5))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram), part["key"].take(pa.array(rows)), pa.array(first.astype(np.int32)),
-                     pa.array(last.astype(np.int32)), pa.array(times.astype(np.int32))],
-                    names=["gram", "key", "first", "last", "times"])
-
-    places = write_table(texts.mapInArrow(cut, "gram long, key binary, first int, last int, times int"),
-                         f"{job_dir(spark, 'repeats')}/places")
-    again = places.groupBy("gram").agg(F.sum("times").alias("times")).filter("times > 1").select("gram")
-    wanted = places.join(again, "gram").drop("times").groupBy("key", "gram", "first", "last").agg(F.count("*").alias("copies"))
+                     pa.array(last.astype(np.int32)), pa.array(times.astype(np.int32)), pa.array(whole)],
+                    names=["gram", "key", "first", "last", "times", "whole"])
+
+    path = job_dir(spark, "repeats")
+    places = write_table(
+        texts.mapInArrow(cut, "gram long, key binary, first int, last int, times int, whole long"), f"{path}/places")
+    again = places.groupBy("gram", "whole").agg(F.sum("times").alias("times"), F.count("*").alias("n")).groupBy("gram").agg(
+        F.sum("times").alias("times"), (F.min("n") > 1).alias("all_again")).filter("times > 1").drop("times")
+    wanted = write_table(places.join(again, "gram").groupBy("key", "gram", "first", "last", "all_again").agg(
+        F.count("*").alias("copies")), f"{path}/wanted")
+    unsure = wanted.filter("not all_again")
     length = F.col("last") - F.col("first") + LENGTH
-    parts = texts.dropDuplicates(["key"]).join(wanted, "key").select(
-        "gram", "key", "first", "copies", F.substring("data", F.col("first") + 1, length).alias("part"))
-    size = places.agg(F.sum(F.col("last") - F.col("first") + LENGTH)).first()[0] or 0
+    parts = texts.join(unsure, "key").select(
+        "gram", "key", "first", "copies", F.substring("data", F.col("first") + 1, length).alias("part")).distinct()
+    size = unsure.agg(F.sum(length)).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -176,7 +184,7 @@ def find_repeats(texts: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["key", "first", "last"])
 
     found = parts.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).applyInPandas(
-        compare, "key binary, first int, last int")
+        compare, "key binary, first int, last int").unionByName(wanted.filter("all_again").select("key", "first", "last"))
     return found.groupBy("key").agg(F.collect_list(F.array("first", "last")).alias("repeats"))
 
 
