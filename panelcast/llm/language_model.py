@@ -1,29 +1,27 @@
 """Score texts with a word n-gram model kept in a compact trie.
 
-The trie has two levels, words and their successors. Each level is an ascending
-sequence in Elias-Fano form, so a context's successors are one run of it and a
-successor is found by its number relative to the context. Smoothed
-log-probabilities are quantised to one byte. The levels lie in one file that
-Spark hands to every executor once and that tasks map into memory.
-
-Only words and pairs seen often enough enter the trie; the thresholds rise until
-a level holds at most ``LEVEL_SIZE`` entries, which bounds the file. Counts of
-all other words stay distributed and reach their texts by a join, so every
-word counts exactly.
-
-Edge cases: a null text is only an end; words are told apart by 64-bit hashes;
-without training texts every probability is one over one unseen word.
+The trie has two levels, words and pairs of neighbours. It is split into shards
+by hash, and each task builds the level of one shard, an ascending sequence in
+Elias-Fano form. Texts are taken in parts: a part sends each of its distinct
+words and pairs once to the shard it belongs to, with its count, and gets the
+total over all texts back. So the model grows with the texts, no machine holds
+it as a whole, and a common word costs no more than a rare one.
+
+A pair is in the model if it is seen ``LEAST_PAIR`` times and both its words
+``LEAST_WORD`` times, however many such pairs there are. Every word counts exactly.
+
+Edge cases: a null text is only an end; words and pairs are told apart by 63-bit
+hashes; without training texts every probability is one over one unseen word.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +29,15 @@ from panelcast.llm.batches import distinct_hashes, lower_words
 from panelcast.llm.corpus import read_corpus
 from panelcast.session import job_dir, write_table
 
-LEVEL_SIZE = 8_000_000
-LEAST_WORD, LEAST_PAIR = 5, 2  # counts from which words and pairs enter the trie
+LEAST_WORD, LEAST_PAIR = 5, 2  # counts from which words and pairs enter the model
 DISCOUNT = 0.75
-PART_ROWS = 2500  # texts whose tokens a task holds at once
+PART_BYTES = 16 << 20  # text that a task holds as tokens at once
+SHARD_TOKENS = 4_000_000  # tokens for each shard of the trie
 LOOKUPS = 1 << 18  # numbers looked up at once, so that they stay in the processor's cache
+WORD = np.uint64(1)  # lowest bit of a word's number
 END = np.uint64(1)  # stands for the end of a text, and for the context of its first word
+MIX = np.uint64(0x9E3779B97F4A7C15)
+ASKED = "shard int, part long, keys binary, own binary"
 
 
 class EliasFano:
@@ -108,77 +109,214 @@ class EliasFano:
         return np.where(hit, at, -1)
 
 
-class Trie:
-    """Counts of words, and quantised log10 probabilities of their successors."""
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the batches, one at a time."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+            pa.default_memory_pool().release_unused()
+
 
-    def __init__(self, arrays: dict[str, np.ndarray]):
-        self.arrays = arrays
-        self.words, self.pairs = EliasFano(arrays, "words"), EliasFano(arrays, "pairs")
+def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in equal parts of at most about ``PART_BYTES`` of text."""
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch["text"]), 0), np.int64))
+        share = int(ends[-1]) // (int(ends[-1]) // PART_BYTES + 1) + 1 if len(ends) else 1
+        cuts = np.flatnonzero(np.diff(ends // share)) + 1
+        for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if stop > start:
+                yield batch.take(pa.array(np.arange(start, stop)))  # a slice would keep the whole batch's text
+                pa.default_memory_pool().release_unused()
 
-    def known(self, words: np.ndarray) -> np.ndarray:
-        return self.words.find(words)
 
-    def pair(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """One number for a context and its successor; a context's successors are neighbours."""
-        return context.astype(np.uint64) * np.uint64(self.words.size) + word.astype(np.uint64)
+def pack(values: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True)
 
 
-def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte for each value, and the value that each byte stands for."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(256)
-    levels = np.quantile(values, (np.arange(256) + 0.5) / 256)
-    return np.searchsorted((levels[1:] + levels[:-1]) / 2, values).astype(np.uint8), levels
+def unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
 
 
-def read_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Parts of the batches with the hashes of their distinct words, each token's place among them, and text lengths.
+def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part of the texts: its distinct words, and all tokens as places among them.
 
-    Each text has an end as its last token; the end's hash is the last one.
+    Each text has an end as its last token; the end is the last of the words.
     """
-    for batch in batches:
-        for part in (batch.slice(k, PART_ROWS) for k in range(0, batch.num_rows, PART_ROWS)):
-            words, bounds = lower_words(part["text"])
-            hashes = np.append(distinct_hashes(words), END)
-            yield part, hashes, np.insert(np.asarray(words.indices), bounds[1:], len(hashes) - 1), np.diff(bounds) + 1
-
-
-def _counted(values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "n"])
-
-
-def often(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, ascending and unsigned, and counts of the entries seen ``least`` times, or more often if they are too many."""
-    sizes = counts.filter(F.col("n") >= least).groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count("*").alias("k"))
-    total = 0
-    for r in sizes.orderBy(F.desc("n")).collect():
-        total += r["k"]
-        if total > LEVEL_SIZE:
-            least = r["n"] + 1
-            break
-    table = counts.filter(F.col("n") >= least).toArrow()
-    keys, n = (np.asarray(table[c].combine_chunks()) for c in ("key", "n"))
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], n[order]
-
-
-def ship(spark: SparkSession, arrays: dict[str, np.ndarray]) -> tuple[str, dict]:
-    """Put the arrays in one file on every executor; returns its name and where each array lies in it."""
-    handle, path = tempfile.mkstemp(suffix=".trie")
-    places = {}
-    with os.fdopen(handle, "wb") as out:
-        for name, array in arrays.items():
-            places[name] = (array.dtype.str, out.tell(), len(array))
-            out.write(array.tobytes())
-            out.write(b"\0" * (-out.tell() % 8))
-    spark.sparkContext.addFile(path)
-    return os.path.basename(path), places
-
-
-def open_trie(name: str, places: dict) -> Trie:
-    """Map a shipped trie into memory."""
-    path = SparkFiles.get(name)
-    return Trie({k: np.memmap(path, t, "r", at, (n,)) if n else np.empty(0, t) for k, (t, at, n) in places.items()})
+    number = TaskContext.get().partitionId() << 32
+    for part in read_parts(batches):
+        words, bounds = lower_words(part["text"])
+        hashes = np.append(distinct_hashes(words) | WORD, END)
+        tokens = np.insert(np.asarray(words.indices), bounds[1:], len(hashes) - 1).astype(np.int32)
+        learned = np.repeat(np.asarray(part["learned"].cast(pa.int8())), np.diff(bounds) + 1)
+        row = part["row"]
+        yield pa.RecordBatch.from_arrays([
+            pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(row)], pa.int32()), row), pa.array([len(tokens)]),
+            pa.array([int(learned.sum())]), pa.array([hashes.tobytes()]), pa.array([pack(tokens)]),
+            pa.array([pack(np.diff(bounds) + 1)]), pa.array([pack(learned)])],
+            names=["part", "rows", "size", "n_learned", "words", "tokens", "lengths", "learned"])
+        number += 1
+
+
+class Part:
+    """Tokens of one part of the texts, with its distinct words and pairs of neighbours."""
+
+    def __init__(self, row: dict):
+        self.words = np.frombuffer(row["words"], np.uint64)
+        self.tokens = unpack(row["tokens"], row["size"], np.int32)
+        self.learned = unpack(row["learned"], row["size"], np.int8)
+        self.lengths = unpack(row["lengths"], row["texts"], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        context = np.concatenate([[0], self.tokens[:-1]]).astype(np.int64)
+        context[self.starts] = len(self.words) - 1
+        context *= len(self.words)
+        context += self.tokens
+        codes, pairs = np.unique(context, return_inverse=True)
+        self.pairs = pairs.astype(np.int32)
+        self.context, self.word = codes // len(self.words), codes % len(self.words)
+
+    def keys(self) -> np.ndarray:
+        """A number for each word, then for each pair; those of words are odd."""
+        pairs = self.words[self.context] * MIX + self.words[self.word]
+        return np.concatenate([self.words, pairs & ~WORD])
+
+    def counts(self) -> np.ndarray:
+        """How often the model's texts in this part have each word, then each pair."""
+        return np.concatenate([np.bincount(self.tokens, self.learned, len(self.words)),
+                               np.bincount(self.pairs, self.learned, len(self.word))]).astype(np.int64)
+
+    def frequent(self, n_words: np.ndarray, n_pairs: np.ndarray) -> np.ndarray:
+        """Which pairs the model holds."""
+        known = self.known(n_words)
+        return (n_pairs >= LEAST_PAIR) & known[self.context] & known[self.word]
+
+    def known(self, n_words: np.ndarray) -> np.ndarray:
+        return (n_words >= LEAST_WORD) | (self.words == END)
+
+
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the keys by the trie's shard that each belongs to, and where each shard begins and ends."""
+    shard = ((keys >> np.uint64(1)) % np.uint64(shards)).astype(np.uint32)
+    return np.argsort(shard, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))])
+
+
+def ask(number: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row for each shard, with the part's keys that belong to it."""
+    order, at = by_shard(keys, shards)
+    keys, values = keys[order], values[order]
+    held = np.flatnonzero(np.diff(at))
+    return pa.RecordBatch.from_arrays([
+        pa.array(held.astype(np.int32)), pa.array(np.full(len(held), number)),
+        pa.array([keys[at[k]:at[k + 1]].tobytes() for k in held], pa.binary()),
+        pa.array([pack(values[at[k]:at[k + 1]]) for k in held], pa.binary())], names=["shard", "part", "keys", "own"])
+
+
+def answers(row: dict, name: str, keys: np.ndarray, shards: int, kind: type) -> np.ndarray:
+    """What the shards answered for each key."""
+    order, at = by_shard(keys, shards)
+    out = np.empty(len(keys), kind)
+    for cell in row[name]:
+        k = cell["shard"]
+        out[order[at[k]:at[k + 1]]] = unpack(cell["total"], at[k + 1] - at[k], kind)
+    return out
+
+
+def add_up(asked: DataFrame, shards: int, kind: type) -> DataFrame:
+    """Sum each key's values over all parts, and answer every part that asked for it.
+
+    A task builds the trie's level of its own shard. A part asks for a key
+    once, so the most common word or pair adds no more than one entry a part.
+    """
+    def shard_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, schema)
+        if not len(table):
+            return
+        sizes = np.asarray(pc.binary_length(table["keys"])) // 8
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+        own = np.concatenate([unpack(v.as_py(), n, kind) for v, n in zip(table["own"], sizes)])
+        order = np.argsort(keys)
+        ordered = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        totals = np.add.reduceat(own[order], first)
+        level = EliasFano(EliasFano.pack(ordered[first], 1 << 64, "keys"), "keys")
+        new_words = int(((ordered[first] & WORD == WORD) & (totals > 0)).sum())
+        del order, ordered, own
+        ends = np.cumsum(sizes)
+        found = [pack(totals[level.find(keys[end - n:end])]) for n, end in zip(sizes, ends)]
+        yield pa.RecordBatch.from_arrays([
+            table["part"].combine_chunks(), table["shard"].combine_chunks(), pa.array(found, pa.binary()),
+            pa.array([new_words] + [0] * (len(found) - 1))], names=["part", "shard", "total", "distinct"])
+
+    schema = pa.schema([("shard", pa.int32()), ("part", pa.int64()), ("keys", pa.binary()), ("own", pa.binary())])
+    return asked.repartitionById(shards, F.col("shard")).mapInArrow(
+        shard_totals, "part long, shard int, total binary, distinct long")
+
+
+def score_marked(texts: DataFrame) -> DataFrame:
+    """Score the texts that are ``scored`` by a model of those that are ``learned``.
+
+    ``texts`` has the columns row, text, scored and learned; ``row`` holds what is returned with the scores.
+    """
+    spark = texts.sparkSession
+    path = job_dir(spark, "language_model")
+    fields = texts.schema["row"].dataType.fields
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in fields)
+    marked = texts.select(F.struct("row", "scored").alias("row"), "text", "learned")
+    parts = write_table(marked.mapInArrow(
+        tokenise, f"part long, rows array<{marked.schema['row'].dataType.simpleString()}>, size long, n_learned long, "
+        "words binary, tokens binary, lengths binary, learned binary"), f"{path}/parts").withColumn("texts", F.size("rows"))
+    size, n_tokens = parts.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum("n_learned"), F.lit(0))).first()
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_TOKENS)
+    tokens = parts.drop("rows", "n_learned")
+
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            part = Part(row)
+            yield ask(row["part"], part.keys(), part.counts(), shards)
+
+    def ask_left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            part = Part(row)
+            n = answers(row, "n", part.keys(), shards, np.int64)
+            n_words, n_pairs = n[:len(part.words)], n[len(part.words):]
+            # Each part gives its share of what the discount leaves to a pair.
+            kept = part.counts()[len(part.words):] * (1 - DISCOUNT / np.maximum(n_pairs, 1))
+            held = part.frequent(n_words, n_pairs)
+            yield ask(row["part"], part.words, np.bincount(part.context[held], kept[held], len(part.words)), shards)
+
+    def gathered(found: DataFrame, name: str) -> DataFrame:
+        return found.groupBy("part").agg(F.collect_list(F.struct("shard", "total")).alias(name))
+
+    found = write_table(add_up(tokens.mapInArrow(ask_counts, ASKED), shards, np.int64), f"{path}/counts")
+    distinct = found.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    counts = gathered(found, "n")
+    kept = gathered(add_up(tokens.join(counts, "part").mapInArrow(ask_left, ASKED), shards, np.float64), "kept")
+    unseen = np.log10(1 / (n_tokens + distinct + 1))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(k, 1) for b in batches for k in range(b.num_rows)):
+            row = batch.drop_columns(["rows"]).to_pylist()[0]
+            part = Part(row)
+            n = answers(row, "n", part.keys(), shards, np.int64)
+            n_words, n_pairs = n[:len(part.words)], n[len(part.words):]
+            seen = np.maximum(n_words, 1)
+            # What a context's successors in the model leave is spread over all words by frequency.
+            left = np.clip(1 - answers(row, "kept", part.words, shards, np.float64) / seen, 1e-9, 1)
+            base = np.log10(n_words + 1.0) + unseen
+            model = base[part.word] + np.where(part.known(n_words), np.log10(left), 0.0)[part.context]
+            held = part.frequent(n_words, n_pairs)
+            context, word = part.context[held], part.word[held]
+            model[held] = np.log10((n_pairs[held] - DISCOUNT) / seen[context] + left[context] * 10**base[word])
+            rows = batch["rows"].flatten()
+            columns = [*(rows.field("row").field(k) for k in range(len(fields))), pa.array(part.lengths),
+                       *(pa.array(np.add.reduceat(x, part.starts)) for x in (
+                           (n_words > 0).astype(np.int64)[part.tokens], base[part.tokens], model[part.pairs]))]
+            yield pa.RecordBatch.from_arrays(columns, names=[
+                *(f.name for f in fields), "n_tokens", "n_known", "base_score", "score"]).filter(rows.field("scored"))
+
+    return parts.drop("n_learned").join(counts, "part").join(kept, "part").mapInArrow(
+        score, f"{kinds}n_tokens long, n_known long, base_score double, score double").withColumn(
+        "train_tokens", F.lit(n_tokens).cast("long")).select(
+        *(f"`{f.name}`" for f in fields), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def score_texts(documents: DataFrame, learn: DataFrame) -> DataFrame:
@@ -187,86 +325,15 @@ def score_texts(documents: DataFrame, learn: DataFrame) -> DataFrame:
     Returns the documents' columns without text, n_tokens, n_known, train_tokens,
     base_score (add-one word frequencies) and score, both sums of log10.
     """
-    spark = documents.sparkSession
-    path = job_dir(spark, "language_model")
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, tokens, _ in read_sequences(batches):
-            counts = np.bincount(tokens, minlength=len(hashes))
-            yield _counted(hashes[counts > 0], counts[counts > 0])
-
-    def total(found: DataFrame) -> DataFrame:
-        return found.groupBy("key").agg(F.sum("n").alias("n"))
-
-    words = write_table(total(learn.select("text").mapInArrow(count_words, "key long, n long")), f"{path}/words")
-    n_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    keys, counts = often(words, LEAST_WORD)
-    if END not in keys:
-        keys, counts = np.insert(keys, 0, END), np.insert(counts, 0, sum(r["n"] for r in words.filter("key = 1").collect()))
-    arrays = EliasFano.pack(keys, 1 << 64, "words") | {"counts": counts}
-    empty = EliasFano.pack(np.empty(0, np.uint64), len(keys)**2, "pairs")
-    name, places = ship(spark, arrays | empty)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = open_trie(name, places)
-        for _, hashes, tokens, _ in read_sequences(batches):
-            found = trie.known(hashes)[tokens]
-            context = np.concatenate([[trie.known(np.array([END]))[0]], found[:-1]])
-            both = (found >= 0) & (context >= 0)
-            yield _counted(*np.unique(trie.pair(context[both], found[both]), return_counts=True))
-
-    found_pairs = total(learn.select("text").mapInArrow(count_pairs, "key long, n long")).filter(F.col("n") >= LEAST_PAIR)
-    pairs, pair_counts = often(write_table(found_pairs, f"{path}/pairs"), LEAST_PAIR)
-    context, word = (pairs // np.uint64(len(keys))).astype(np.int64), (pairs % np.uint64(len(keys))).astype(np.int64)
-    single = (counts + 1) / (n_tokens + distinct + 1)
-    own = (pair_counts - DISCOUNT) / np.maximum(counts[context], 1)
-    # What a context's successors in the trie leave is spread over all words by frequency.
-    left = np.clip(1 - np.bincount(context, own, len(keys)), 1e-9, 1)
-    codes, levels = quantise(np.log10(own + left[context] * single[word]))
-    left_codes, left_levels = quantise(np.log10(left))
-    name_full, places_full = ship(spark, arrays | EliasFano.pack(pairs, len(keys)**2, "pairs") | {
-        "pair": codes, "pair_levels": levels, "left": left_codes, "left_levels": left_levels})
-    unseen = np.log10(1 / (n_tokens + distinct + 1))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = open_trie(name_full, places_full)
-        a = trie.arrays
-        for batch, hashes, tokens, lengths in read_sequences(batches):
-            at_word = trie.known(hashes)
-            found = at_word[tokens]
-            starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
-            context = np.concatenate([[-1], found[:-1]])
-            context[starts] = trie.known(np.array([END]))[0]
-            in_trie = found >= 0
-            base = np.where(at_word >= 0, np.log10(a["counts"][at_word] + 1.0) + unseen, 0.0)[tokens]
-            model = base + np.where(context >= 0, a["left_levels"][a["left"][context]], 0.0)
-            both = np.flatnonzero(in_trie & (context >= 0))
-            at = trie.pairs.find(trie.pair(context[both], found[both]))
-            model[both[at >= 0]] = a["pair_levels"][a["pair"][at[at >= 0]]]
-            seen = in_trie & (a["counts"][found] > 0)
-            rare_at = np.concatenate([[0], np.cumsum(np.add.reduceat(~in_trie, starts, dtype=np.int64))]).astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(rare_at), pa.array(hashes[tokens[~in_trie]].view(np.int64)))
-            columns = [*(batch[c] for c in others), pa.array(lengths.astype(np.int64)),
-                       pa.array(np.add.reduceat(seen, starts, dtype=np.int64)), pa.array(np.add.reduceat(base, starts)),
-                       pa.array(np.add.reduceat(model, starts)), rare]
-            yield pa.RecordBatch.from_arrays(columns, names=[*others, "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    others = [c for c in documents.columns if c != "text"]
-    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in documents.schema if f.name != "text")
-    scored = write_table(documents.mapInArrow(
-        score, f"{kinds}n_tokens long, n_known long, base_score double, score double, rare array<long>").withColumn(
-        "row", F.monotonically_increasing_id()), f"{path}/scores")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
-        F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0) + float(unseen)).alias("rest"))
-    rest = F.coalesce("rest", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        *others, "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("base_score") + rest).alias("base_score"),
-        (F.col("score") + rest).alias("score"))
+    row = F.struct(*(c for c in documents.columns if c != "text"))
+    asked = documents.select(row.alias("row"), "text", F.lit(True).alias("scored"), F.lit(False).alias("learned"))
+    none = F.lit(None).cast(asked.schema["row"].dataType)
+    return score_marked(asked.unionAll(learn.select(none, "text", F.lit(False), F.lit(True))))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a model of six sevenths of them; the rest is held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    documents = read_corpus(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
-    return score_texts(documents, documents.filter(~F.col("held_out")))
+    documents = read_corpus(spark, data_dir).withColumn("held_out", held_out)
+    return score_marked(documents.select(
+        F.struct("doc_id", "held_out").alias("row"), "text", F.lit(True).alias("scored"), (~F.col("held_out")).alias("learned")))

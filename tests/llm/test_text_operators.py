@@ -114,6 +114,27 @@ def test_model_beats_word_frequencies(docs):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_model_holds_every_frequent_pair(spark):
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(x)}" for x in draw.zipf(1.4, 60) % 400) for _ in range(80)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r for r in language_model.score_texts(table, table.filter("doc_id % 4 > 0")).collect()}
+    tokens = [[*t.split(), None] for t in texts]
+    learned = [t for k, t in enumerate(tokens) if k % 4]
+    n = Counter(w for t in learned for w in t)
+    pairs = Counter(p for t in learned for p in zip([None, *t], t))
+    known = {w for w in n if n[w] >= 5} | {None}
+    pairs = {p: k for p, k in pairs.items() if k >= 2 and known >= set(p)}
+    left = {c: 1 - sum(k - 0.75 for p, k in pairs.items() if p[0] == c) / n[c] for c in known}
+    for k, t in enumerate(tokens):
+        single = [(n[w] + 1) / (sum(n.values()) + len(n) + 1) for w in t]
+        want = [(pairs[c, w] - 0.75) / n[c] + left[c] * p if (c, w) in pairs else left.get(c, 1) * p
+                for c, w, p in zip([None, *t], t, single)]
+        assert got[k].n_tokens == len(t) and got[k].n_known == sum(n[w] > 0 for w in t)
+        assert got[k].base_score == pytest.approx(np.log10(single).sum(), rel=1e-9)
+        assert got[k].score == pytest.approx(np.log10(want).sum(), rel=1e-9)
+
+
 def test_moves_the_fewest_bytes():
     flow = resharding.min_cost_flow([70, 20, 10], [34, 33, 33])
     assert {k: v for k, v in flow.items() if k[0] == k[1]} == {(0, 0): 34, (1, 1): 20, (2, 2): 10}
