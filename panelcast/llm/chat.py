@@ -77,13 +77,15 @@ def trainable_text(text: Column, start: Column, end: Column) -> Column:
 
 def summarise_examples(examples: DataFrame) -> DataFrame:
     """Read the examples back and digest each conversation's turns and trainable texts."""
-    read = F.struct("example", "text", trainable_text(F.col("text"), F.col("loss_start"), F.col("loss_end")).alias("loss"))
-    all_read = examples.groupBy("conv_id").agg(F.sort_array(F.collect_list(read)).alias("examples"))
+    read = examples.select("conv_id", "example", "text", F.char_length("text").cast("long").alias("chars"),
+                           trainable_text(F.col("text"), F.col("loss_start"), F.col("loss_end")).alias("loss"))
+    # Each example repeats the one before, so only the last text is kept: all of them grow with the square of the turns.
+    all_read = read.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("example", "loss"))).alias("examples"),
+        F.max_by("text", "example").alias("last"), F.sum("chars").alias("formatted_chars"))
     loss = F.array_join(F.col("examples.loss"), "")
-    turns = read_turns(F.element_at("examples", -1)["text"])
-    return all_read.withColumn("turns", turns).withColumn("loss", loss).select(
+    return all_read.withColumn("turns", read_turns(F.col("last"))).withColumn("loss", loss).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join("turns", "").cast("binary"), 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"),
-        F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
-        F.aggregate("examples", F.lit(0).cast("long"), lambda n, e: n + F.char_length(e["text"])).alias("formatted_chars"))
+        F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"), "formatted_chars")

@@ -68,6 +68,18 @@ def test_chat_round_trip(spark):
         (1, 2): (["user\na</s>", "assistant\n<\\s>[INST]", "user\n"], ""), (2, 0): (["\nx"], "")}
 
 
+def test_summary_gathers_no_texts_of_earlier_examples(spark):
+    # Made-up turns.
+    turns = [(1, k, "assistant" if k % 2 else "user", f"turn {k}") for k in range(6)]
+    examples = chat.training_examples(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    summary = chat.summarise_examples(examples)
+    gathered = re.findall(r"collect_list\(struct\((.*?)\)", summary._jdf.queryExecution().analyzed().toString())
+    assert "loss" in gathered[0] and "text" not in gathered[0]
+    row = summary.first()
+    assert (row.n_turns, row.loss_chars) == (6, 18)
+    assert row.formatted_chars == sum(len(r.text) for r in examples.collect())
+
+
 def test_reports_weak_secrets_only_beside_their_complement(spark):
     # Made-up credentials.
     access, key = "AKIA" + "Q7" * 8, "abCD3" * 8
