@@ -2,18 +2,20 @@
 
 The language test compares two multinomials over hashed words and word pairs, one of
 documents labelled good, one of the whole corpus. A document's score is the
-mean log-likelihood ratio of its n-grams; it passes at or above the score that
-all but ``REJECTED`` of the good documents reach. No document is sampled and
-no random choice is made.
+mean log-likelihood ratio of its n-grams, by the counts of the other folds'
+documents, so that labelled and unlabelled documents are measured alike. The limit
+parts the scores of good and bad labelled documents with the fewest errors. No
+document is sampled and no random choice is made.
 
-Edge cases: a null text has no words and fails; without any good document every
-document passes the language test; repeated rows are judged alike.
+Edge cases: a null text has no words and fails; without both good and bad
+labelled documents every document passes the language test; repeated rows are judged alike.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ WORD = r"[^\x20\x09-\x0D]"
 BUCKETS = 1 << 14
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-REJECTED = 0.002
+FOLDS = 4
+STEP = 0.001  # scores are this close together when the limit is sought
 
 
 def chained(hashes: Column, step: int) -> Column:
@@ -61,17 +64,26 @@ def repeated_words(hashes: Column) -> Column:
     return bind(chained(chained(chained(hashes, 1), 2), 4), covered)
 
 
+def fold(doc_id: Column) -> Column:
+    """Which fold a document belongs to."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(FOLDS)).cast("int")
+
+
 def likelihood_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log ratio of each bucket's smoothed share in the trusted documents and in all."""
+    """Log ratio of each bucket's smoothed share in the trusted documents and in all.
+
+    There are ``BUCKETS`` ratios for each fold, learned from the other folds.
+    """
     marked = documents.select("doc_id", "text").join(trusted.withColumn("good", F.lit(1)), "doc_id", "left")
-    grams = marked.select("good", F.explode(ngrams(hashed_words(F.col("text")))).alias("gram"))
-    counts = grams.groupBy(F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).agg(
+    grams = marked.select("good", fold(F.col("doc_id")).alias("fold"), F.explode(ngrams(hashed_words(F.col("text")))).alias("gram"))
+    rows = grams.groupBy("fold", F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).agg(
         F.count("good").alias("good"), F.count("*").alias("all")).collect()
-    good, all_ = (sum(r[k] for r in counts) + BUCKETS for k in ("good", "all"))
-    out = [0.0] * BUCKETS
-    for r in counts:
-        out[r["bucket"]] = math.log((r["good"] + 1) / good) - math.log((r["all"] + 1) / all_)
-    return out
+    counts = np.zeros((2, FOLDS, BUCKETS))
+    for r in rows:
+        counts[:, r["fold"], r["bucket"]] = r["good"], r["all"]
+    others = counts.sum(axis=1, keepdims=True) - counts
+    good, all_ = np.log((others + 1) / (others.sum(axis=2, keepdims=True) + BUCKETS))
+    return np.where(others[0].sum(axis=1, keepdims=True) > 0, good - all_, 0.0).round(6).ravel().tolist()
 
 
 def measure(documents: DataFrame, ratios: list[float]) -> DataFrame:
@@ -82,10 +94,11 @@ def measure(documents: DataFrame, ratios: list[float]) -> DataFrame:
     table = F.from_json(F.lit("[" + ",".join(map(repr, ratios)) + "]"), "array<double>")
     text, words = whole_text(F.col("row.text")), F.col("words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    total = F.aggregate(ngrams(words), F.lit(0.0), lambda s, gram: s + F.get(table, F.pmod(gram, F.lit(BUCKETS)).cast("int")))
+    total = F.aggregate(ngrams(words), F.lit(0.0), lambda s, gram: s + F.get(
+        table, F.col("first") + F.pmod(gram, F.lit(BUCKETS)).cast("int")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return documents.select(F.struct(*documents.columns).alias("row")).withColumn(
-        "words", hashed_words(F.col("row.text"))).select(
+        "words", hashed_words(F.col("row.text"))).withColumn("first", fold(F.col("row.doc_id")) * BUCKETS).select(
         "row", F.size(words).cast("long").alias("n_words"),
         F.char_length(F.regexp_replace(text, SPACES, "")).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
@@ -94,11 +107,21 @@ def measure(documents: DataFrame, ratios: list[float]) -> DataFrame:
         F.when(F.size(words) > 0, total / (2 * F.size(words) - 1)).alias("language_score")).withColumn("base_failed", failed)
 
 
-def lowest_good_score(scores: DataFrame, trusted: DataFrame) -> float:
-    """The score that all but ``REJECTED`` of the trusted documents reach."""
-    limit = scores.join(trusted, "doc_id", "left_semi").agg(
-        F.percentile_approx("language_score", REJECTED, 10_000)).first()[0]
-    return -math.inf if limit is None else limit
+def language_limit(scores: DataFrame, labels: DataFrame) -> float:
+    """The score that parts good from bad labelled documents with the fewest errors.
+
+    Only documents that pass the plain rules count. Without both kinds every score passes.
+    """
+    judged = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("good"))
+    rows = scores.filter(~F.col("base_failed")).join(judged, "doc_id").groupBy(
+        F.floor(F.col("language_score") / STEP).alias("at")).agg(
+        F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")).orderBy("at").collect()
+    at, good, bad = (np.array([r[k] for r in rows], float) for k in ("at", "good", "bad"))
+    if not good.sum() or not bad.sum():
+        return -math.inf
+    errors = np.cumsum(good) - np.cumsum(bad)  # against a limit below all scores
+    last = int(np.argmin(errors))
+    return -math.inf if errors[last] >= 0 else float((at[last] + 1 + at[last + 1]) / 2 * STEP)
 
 
 def good_documents(labels: DataFrame) -> DataFrame:
@@ -115,15 +138,15 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns as they were."""
     trusted = good_documents(labels)
     measured = measure(documents, likelihood_ratios(documents, trusted))
-    limit = lowest_good_score(measured.select("row.doc_id", "language_score"), trusted)
+    limit = language_limit(measured.select("row.doc_id", "base_failed", "language_score"), labels)
     return measured.filter(passes(limit)).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document against the labelled good ones."""
     documents = read_corpus(spark, data_dir).select("doc_id", "text")
-    trusted = good_documents(read_corpus(spark, data_dir, "labels"))
-    measured = measure(documents, likelihood_ratios(documents, trusted)).select("row.doc_id", "*").drop("row")
+    labels = read_corpus(spark, data_dir, "labels")
+    measured = measure(documents, likelihood_ratios(documents, good_documents(labels))).select("row.doc_id", "*").drop("row")
     measured = write_table(measured, job_dir(spark, "quality"))
-    limit = lowest_good_score(measured, trusted)
+    limit = language_limit(measured, labels)
     return measured.withColumn("kept", passes(limit))

@@ -104,6 +104,16 @@ def test_quality_counts_and_verdict(spark, docs):
     assert kept.columns == docs.columns and 1 in {r.doc_id for r in kept.collect()}
 
 
+def test_unlabelled_texts_are_judged_like_labelled_ones(spark):
+    # Made-up texts: 60 labelled good, 60 alike without a label, 20 labelled bad in other words.
+    draw = np.random.default_rng(4)
+    texts = [" ".join(("bad" if k >= 120 else "w") + str(x) for x in draw.integers(0, 200, 80)) for k in range(140)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 60)) for k in range(140) if not 60 <= k < 120], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.keep_good_documents(table, labels).collect()}
+    assert len(kept & set(range(60, 120))) >= 57 and not kept & set(range(120, 140))
+
+
 def test_encodes_like_the_usual_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     usual = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
