@@ -86,6 +86,6 @@ def summarise_examples(examples: DataFrame) -> DataFrame:
     loss = F.array_join(F.col("examples.loss"), "")
     return all_read.withColumn("turns", read_turns(F.col("last"))).withColumn("loss", loss).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join("turns", "").cast("binary"), 256).alias("turns_sha256"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t, F.lit("\n"))), "").cast("binary"), 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"),
         F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
