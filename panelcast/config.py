@@ -49,11 +49,7 @@ HOLDOUT_WEEKS = 6
 
 @dataclass(frozen=True)
 class GBTSettings:
-    """Boosted-tree settings in the workflow's own terms.
-
-    ``max_leaves`` maps to a tree depth of ``ceil(log2(max_leaves))``; the
-    fractions are per-node feature sampling and per-tree row sampling.
-    """
+    """Boosted-tree settings; features and rows are drawn anew for each round."""
 
     learning_rate: float = 0.03
     max_rounds: int = 3000
