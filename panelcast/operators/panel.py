@@ -33,14 +33,16 @@ def holiday_codes(store_days: DataFrame, future_days: DataFrame) -> DataFrame:
     return side(store_days, "history").unionByName(side(future_days, "future"))
 
 
-def stack_history_future(current: DataFrame, future_days: DataFrame) -> DataFrame:
-    """History rows (role 'history', id null) over future rows (role 'future')."""
+def stack_history_future(current: DataFrame, future_days: DataFrame | None) -> DataFrame:
+    """History rows (role 'history', id null) over future rows (role 'future'), if there are any."""
     hist = current.select(
         F.lit("history").alias("role"), F.lit(None).cast("bigint").alias("id"),
         "store_id", "date", "day_of_week", "sales", "customers", "open", "promo",
         normalize_holiday_code(F.col("state_holiday")).alias("state_holiday"),
         "school_holiday",
     )
+    if future_days is None:
+        return hist
     fut = future_days.select(
         F.lit("future").alias("role"), "id", "store_id", "date", "day_of_week",
         F.lit(None).cast("bigint").alias("sales"), F.lit(None).cast("int").alias("customers"),
@@ -61,8 +63,11 @@ def attach_stores(facts: DataFrame, store_info: DataFrame) -> DataFrame:
     return facts.join(store_info.select("store_id", *STORE_ATTRIBUTES), "store_id", "left")
 
 
-def load_panel(current: DataFrame, future_days: DataFrame, store_info: DataFrame) -> DataFrame:
-    """Current history and future rows with clean holiday codes and store attributes."""
+def load_panel(current: DataFrame, future_days: DataFrame | None, store_info: DataFrame) -> DataFrame:
+    """Current history and future rows with clean holiday codes and store attributes.
+
+    Without ``future_days`` the panel holds history only, which is all that a backtest needs.
+    """
     return attach_stores(stack_history_future(current, future_days), store_info).select(*PANEL_COLUMNS)
 
 

@@ -93,6 +93,12 @@ def latest_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.segment_report(baselines.median_forecast(assigned, keep=("store_type",)))
 
 
+def latest_median_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median forecasts of the last usable fold, written out as issued."""
+    assigned = last_fold_rows(fold_assignment(spark, data_dir))
+    return write_table(baselines.median_forecast(assigned), f"{job_dir(spark, 'latest_median_forecast')}/forecasts")
+
+
 def future_median_forecast(panel: DataFrame) -> DataFrame:
     """Forecast every future row by the store-weekday median of all trainable history.
 

@@ -31,7 +31,8 @@ def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history_rows(cleaned_panel(spark, data_dir))
+    """The clean panel's history rows; the table of future days is not read."""
+    return clean_panel(load_panel(current_history(spark, data_dir), None, table(spark, data_dir, "store_info")))
 
 
 def loaded_history(spark: SparkSession, data_dir: str) -> DataFrame:
