@@ -32,13 +32,15 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import lower_words, word_hashes
 from panelcast.llm.components import connected_components
 from panelcast.llm.corpus import read_corpus
+from panelcast.llm.membership import split_by_keys
 from panelcast.session import job_dir, write_table
 
-BANDS, BAND_ROWS = 24, 6  # a pair at similarity 0.85 shares no band with a chance of 1 in 90,000
+HASHES = 144
+NO_BAND_CHANCE = 1e-4
 BATCH = 24
 MISS_CHANCE = 1e-5
 BLOCK = 1000
-FACTORS, OFFSETS = np.random.default_rng(17).integers(0, 2**32, (2, BANDS * BAND_ROWS), dtype=np.uint32)
+FACTORS, OFFSETS = np.random.default_rng(17).integers(0, 2**32, (2, HASHES), dtype=np.uint32)
 FACTORS |= np.uint32(1)
 
 
@@ -71,6 +73,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def band_rows(percent: int) -> int:
+    """The most rows a band may have so that a pair at the threshold shares one, but for ``NO_BAND_CHANCE``."""
+    return max((r for r in range(1, 13) if (1 - (percent / 100) ** r) ** (HASHES // r) <= NO_BAND_CHANCE), default=1)
+
+
 @cache
 def fewest_matches(percent: int) -> list[int]:
     """Matches a pair needs after each batch to stay in, from a uniform prior on its similarity."""
@@ -126,12 +133,15 @@ def with_shingles(documents: DataFrame, width: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links of ``percent`` or more."""
+    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links of ``percent`` or more.
+
+    ``text_key`` is a hash of the text, which tells rows with equal ids apart.
+    """
     spark = documents.sparkSession
     path = job_dir(spark, "near_duplicates")
     docs = write_table(with_shingles(documents, width), f"{path}/shingles")
-    size = 4 * BAND_ROWS
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
+    size = 4 * band_rows(percent)
+    bands = F.transform(F.sequence(F.lit(0), F.lit(4 * HASHES // size - 1)),
                         lambda b: F.xxhash64(b, F.substring("signature", b * size + 1, F.lit(size))))
     in_band = docs.filter("n_shingles > 0").select("set_key", F.explode(bands).alias("band")).distinct()
     in_band = write_table(in_band, f"{path}/bands")
@@ -146,8 +156,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         F.col("node").alias("set_key"), "root", "block",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     # Texts are half the size of their sets, so they travel and the sets are made anew.
-    classes = docs.select("set_key", "signature", "text").join(
-        clusters.select(F.col("node").alias("set_key")), "set_key", "left_semi").dropDuplicates(["set_key"])
+    members = clusters.select(F.col("node").alias("set_key"))
+    key = F.xxhash64("set_key")
+    likely, _ = split_by_keys(docs.filter("n_shingles > 0").select("set_key", "signature", "text"), key, members, key)
+    classes = likely.dropDuplicates(["set_key"]).join(members, "set_key", "left_semi")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["block", "set_key"])
@@ -164,21 +176,29 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         linked, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     lowest = low.groupBy("root").agg(F.min("low").alias("component_id"))
     of_class = low.join(lowest, "root").select("set_key", "component_id")
-    return docs.select("doc_id", "n_shingles", "set_key").join(of_class, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return docs.select("doc_id", "n_shingles", "set_key", F.xxhash64("text").alias("text_key")).join(of_class, "set_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """Drop all near-duplicates but the one whose id names the component; of rows that repeat it, one stays."""
-    found = near_duplicates(documents)
-    extra = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    unique = documents.join(extra, "doc_id", "left_anti")
-    repeated = found.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    again = unique.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return unique.join(repeated, "doc_id", "left_anti").unionByName(again).select(*documents.columns)
+    """Drop all near-duplicates but the one whose id names the component; of rows that repeat it, one stays.
+
+    Rows with equal ids are told apart by their text.
+    """
+    found = write_table(near_duplicates(documents), job_dir(documents.sparkSession, "near_duplicate_groups"))
+    rows = found.groupBy("doc_id", "text_key").agg(F.count("*").alias("n"), F.min("component_id").alias("component_id"))
+    concerned = rows.withColumn("extra", ~F.col("doc_id").eqNullSafe(F.col("component_id"))).filter("extra or n > 1")
+    key = F.xxhash64("doc_id", "text_key")
+    likely, others = split_by_keys(documents, F.xxhash64("doc_id", F.xxhash64("text")), concerned, key)
+    row = F.struct(*documents.columns).alias("row")
+    matched = likely.select(row, F.col("doc_id").alias("id"), F.xxhash64("text").alias("key")).join(
+        concerned, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left").filter(
+        ~F.coalesce("extra", F.lit(False)))
+    once = matched.filter("n > 1").dropDuplicates(["id", "key"])
+    return others.unionByName(matched.filter("n is null").select("row.*")).unionByName(once.select("row.*"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 85 % or more of their three-word shingles."""
-    return near_duplicates(read_corpus(spark, data_dir), 3, 85).withColumn(
+    return near_duplicates(read_corpus(spark, data_dir), 3, 85).drop("text_key").withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -4,11 +4,13 @@ The language test compares two multinomials over hashed words and word pairs, on
 documents labelled good, one of the whole corpus. A document's score is the
 mean log-likelihood ratio of its n-grams, by the counts of the other folds'
 documents, so that labelled and unlabelled documents are measured alike. The limit
-parts the scores of good and bad labelled documents with the fewest errors. No
-document is sampled and no random choice is made.
+parts the scores of good and bad labelled documents with the fewest errors. Up to
+``LABELLED`` labelled documents teach the test, chosen by a hash of their id; every document is
+counted and judged.
 
 Edge cases: a null text has no words and fails; without both good and bad
-labelled documents every document passes the language test; repeated rows are judged alike.
+labelled documents, or where no limit parts them, every document passes the language test;
+repeated rows are judged alike; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ BUCKETS = 1 << 14
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 FOLDS = 4
+LABELLED = 100_000  # their ids are broadcast
 STEP = 0.001  # scores are this close together when the limit is sought
 
 
@@ -69,12 +72,19 @@ def fold(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FOLDS)).cast("int")
 
 
-def likelihood_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
+def labelled(labels: DataFrame, most: int = LABELLED) -> DataFrame:
+    """doc_id and ``good`` (1 or 0) of up to ``most`` labelled documents."""
+    judged = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("good"))
+    return judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def likelihood_ratios(documents: DataFrame, judged: DataFrame) -> list[float]:
     """Log ratio of each bucket's smoothed share in the trusted documents and in all.
 
     There are ``BUCKETS`` ratios for each fold, learned from the other folds.
     """
-    marked = documents.select("doc_id", "text").join(trusted.withColumn("good", F.lit(1)), "doc_id", "left")
+    trusted = judged.filter("good = 1")
+    marked = documents.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
     grams = marked.select("good", fold(F.col("doc_id")).alias("fold"), F.explode(ngrams(hashed_words(F.col("text")))).alias("gram"))
     rows = grams.groupBy("fold", F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).agg(
         F.count("good").alias("good"), F.count("*").alias("all")).collect()
@@ -107,13 +117,12 @@ def measure(documents: DataFrame, ratios: list[float]) -> DataFrame:
         F.when(F.size(words) > 0, total / (2 * F.size(words) - 1)).alias("language_score")).withColumn("base_failed", failed)
 
 
-def language_limit(scores: DataFrame, labels: DataFrame) -> float:
+def language_limit(scores: DataFrame, judged: DataFrame) -> float:
     """The score that parts good from bad labelled documents with the fewest errors.
 
-    Only documents that pass the plain rules count. Without both kinds every score passes.
+    Only documents that pass the plain rules count. Without such a limit every score passes.
     """
-    judged = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("good"))
-    rows = scores.filter(~F.col("base_failed")).join(judged, "doc_id").groupBy(
+    rows = scores.filter(~F.col("base_failed")).join(F.broadcast(judged), "doc_id").groupBy(
         F.floor(F.col("language_score") / STEP).alias("at")).agg(
         F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")).orderBy("at").collect()
     at, good, bad = (np.array([r[k] for r in rows], float) for k in ("at", "good", "bad"))
@@ -121,12 +130,7 @@ def language_limit(scores: DataFrame, labels: DataFrame) -> float:
         return -math.inf
     errors = np.cumsum(good) - np.cumsum(bad)  # against a limit below all scores
     last = int(np.argmin(errors))
-    return -math.inf if errors[last] >= 0 else float((at[last] + 1 + at[last + 1]) / 2 * STEP)
-
-
-def good_documents(labels: DataFrame) -> DataFrame:
-    """Ids of the documents labelled good."""
-    return labels.filter(F.col("quality") == 1).select("doc_id").distinct()
+    return -math.inf if errors[last] >= 0 or last == len(at) - 1 else float((at[last] + 1 + at[last + 1]) / 2 * STEP)
 
 
 def passes(limit: float) -> Column:
@@ -136,17 +140,17 @@ def passes(limit: float) -> Column:
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns as they were."""
-    trusted = good_documents(labels)
-    measured = measure(documents, likelihood_ratios(documents, trusted))
-    limit = language_limit(measured.select("row.doc_id", "base_failed", "language_score"), labels)
-    return measured.filter(passes(limit)).select("row.*")
+    judged = write_table(labelled(labels), job_dir(documents.sparkSession, "labelled"))
+    ratios = likelihood_ratios(documents, judged)
+    known = documents.join(F.broadcast(judged.select("doc_id")), "doc_id", "left_semi")
+    limit = language_limit(measure(known, ratios).select("row.doc_id", "base_failed", "language_score"), judged)
+    return measure(documents, ratios).filter(passes(limit)).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document against the labelled good ones."""
-    documents = read_corpus(spark, data_dir).select("doc_id", "text")
-    labels = read_corpus(spark, data_dir, "labels")
-    measured = measure(documents, likelihood_ratios(documents, good_documents(labels))).select("row.doc_id", "*").drop("row")
-    measured = write_table(measured, job_dir(spark, "quality"))
-    limit = language_limit(measured, labels)
-    return measured.withColumn("kept", passes(limit))
+    documents, path = read_corpus(spark, data_dir).select("doc_id", "text"), job_dir(spark, "quality")
+    judged = write_table(labelled(read_corpus(spark, data_dir, "labels")), f"{path}/labelled")
+    measured = measure(documents, likelihood_ratios(documents, judged)).select("row.doc_id", "*").drop("row")
+    measured = write_table(measured, f"{path}/measured")
+    return measured.withColumn("kept", passes(language_limit(measured, judged)))

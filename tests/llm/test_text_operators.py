@@ -178,3 +178,22 @@ def test_empty_tables(spark, docs):
     assert repeats.remove_repeats(none).count() == 0
     assert decontamination.contaminated(none, items).count() == 0
     assert language_model.score_texts(none.select("doc_id", "text"), none).count() == 0
+
+
+def test_labels_that_no_limit_parts(spark):
+    scores = spark.createDataFrame([(k, False, 0.5) for k in range(3)], "doc_id long, base_failed boolean, language_score double")
+    judged = spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, good int")
+    assert quality.language_limit(scores, judged) == float("-inf")
+
+
+def test_bands_follow_the_threshold():
+    for percent, rows in ((80, 5), (85, 6), (95, 12)):
+        assert near_duplicates.band_rows(percent) == rows
+
+
+def test_keeps_other_texts_with_the_same_id(spark):
+    other = " ".join(f"other{k}" for k in range(60))
+    rows = [(1, PROSE), (2, PROSE), (2, other), (2, other), (None, PROSE), (3, None), (3, None)]
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string")
+    kept = sorted(((r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(table).collect()), key=str)
+    assert kept == sorted([(1, PROSE), (2, other), (3, None)], key=str)
