@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.corpus import read_corpus
 
-ERRORS = 0.06
+ERRORS = 0.08
 BLOCK_CHARS = 4_000_000  # characters of test items searched at once
-KEY = 8  # bytes of a piece that are looked up; pieces are longer, as ERRORS is under 1 / KEY
+KEYS = (8, 6)  # bytes at the start of a piece that are looked up; few items have pieces under 8 bytes
 
 
 def plain(text: str | None) -> bytes:
@@ -59,45 +59,61 @@ class ItemFinder:
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.items = items
-        self.short = [n for n, (_, item) in enumerate(items) if len(item) < KEY]
-        self.pieces: dict[int, list[tuple[int, int, bytes]]] = {}
+        self.short = [n for n, (_, item) in enumerate(items) if len(item) < max(KEYS)]
+        self.lookups = {size: Lookup(size) for size in KEYS}
         for n, (_, item) in enumerate(items):
-            if len(item) >= KEY:
+            if len(item) >= max(KEYS):
                 pieces = int(len(item) * ERRORS) + 1
                 cuts = [len(item) * k // pieces for k in range(pieces + 1)]
+                size = next(k for k in KEYS if k <= len(item) // pieces)
                 for a, b in zip(cuts, cuts[1:]):
-                    self.pieces.setdefault(int.from_bytes(item[a:a + KEY], "little"), []).append((n, a, item[a:b]))
-        self.keys = np.array(sorted(self.pieces), np.uint64)
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[_slot(self.keys)] = True
+                    self.lookups[size].add(item[a:b], n, a)
 
     def find(self, texts: list[str | None]) -> list[dict[int, int]]:
         """For each text, the number of each item in it with the least edit distance."""
         plain_texts = [plain(t) for t in texts]
         found: list[dict[int, int]] = [{n: 0 for n in self.short if self.items[n][1] in t} for t in plain_texts]
-        joined = b"\0".join(plain_texts) + b"\0" * KEY
+        joined = b"\0".join(plain_texts) + b"\0" * 8
         starts = np.cumsum([0, *(len(t) + 1 for t in plain_texts)])
         tried = set()
-        for first in range(0, len(joined) - KEY + 1, 1 << 22):
-            count = min(1 << 22, len(joined) - KEY + 1 - first)
-            keys = np.ndarray((count,), "<u8", joined, first, (1,)).astype(np.uint64)
-            hits = np.flatnonzero(self.seen[_slot(keys)])
-            hits = hits[np.isin(keys[hits], self.keys)]
-            for at, key in zip((hits + first).tolist(), keys[hits].tolist()):
-                doc = int(np.searchsorted(starts, at, "right")) - 1
-                text, at = plain_texts[doc], at - int(starts[doc])
-                for n, offset, piece in self.pieces[key]:
-                    if (doc, n, at - offset) in tried or found[doc].get(n) == 0 or not text.startswith(piece, at):
-                        continue
-                    tried.add((doc, n, at - offset))
-                    item, budget = self.items[n][1], int(len(self.items[n][1]) * ERRORS)
-                    part = text[max(0, at - offset - budget):max(0, at - offset + len(item) + budget)]
-                    distance = 0 if item in part else nearest(item, part, budget)
-                    if distance is not None:
-                        found[doc][n] = min(distance, found[doc].get(n, distance))
+        for at, pieces in (hit for lookup in self.lookups.values() for hit in lookup.hits(joined)):
+            doc = int(np.searchsorted(starts, at, "right")) - 1
+            text, at = plain_texts[doc], at - int(starts[doc])
+            for n, offset, piece in pieces:
+                if (doc, n, at - offset) in tried or found[doc].get(n) == 0 or not text.startswith(piece, at):
+                    continue
+                tried.add((doc, n, at - offset))
+                item, budget = self.items[n][1], int(len(self.items[n][1]) * ERRORS)
+                part = text[max(0, at - offset - budget):max(0, at - offset + len(item) + budget)]
+                distance = 0 if item in part else nearest(item, part, budget)
+                if distance is not None:
+                    found[doc][n] = min(distance, found[doc].get(n, distance))
         return found
 
 
+class Lookup:
+    """Pieces of items by their first ``size`` bytes, up to 8."""
+
+    def __init__(self, size: int):
+        self.size, self.pieces = size, {}
+
+    def add(self, piece: bytes, item: int, offset: int) -> None:
+        self.pieces.setdefault(int.from_bytes(piece[:self.size], "little"), []).append((item, offset, piece))
+
+    def hits(self, text: bytes) -> Iterator[tuple[int, list[tuple[int, int, bytes]]]]:
+        """Each place of the text where pieces may begin, with those pieces; the text has 8 more bytes at its end."""
+        if not self.pieces:
+            return
+        wanted, seen = np.array(sorted(self.pieces), np.uint64), np.zeros(1 << 20, bool)
+        seen[_slot(wanted)] = True
+        for first in range(0, len(text) - 7, 1 << 22):
+            count = min(1 << 22, len(text) - 7 - first)
+            keys = np.ndarray((count,), "<u8", text, first, (1,)) & np.uint64((1 << 8 * self.size) - 1)
+            places = np.flatnonzero(seen[_slot(keys)])
+            places = places[np.isin(keys[places], wanted)]
+            yield from zip((places + first).tolist(), map(self.pieces.get, keys[places].tolist()))
+
+
 def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
