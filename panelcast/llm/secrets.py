@@ -8,12 +8,15 @@ position with what completes them and reported only when it lies within
 access identifier or an assigned secret.
 
 All of it is column expressions on one row at a time, so rows never move.
-Edge cases: a null text has no spans; repeated rows each get their own result;
-overlapping finds of different kinds are all reported.
+Edge cases: null and empty texts have no spans; repeated rows each get their own result;
+overlapping finds of different kinds are all reported; texts of any length are scanned
+whole; an empty table gives no rows. A caller whose table has a column ``secret_spans`` names another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +30,6 @@ ENDPOINT = r"https?://[A-Za-z0-9.-]{4,}()"
 BASE = ("assign", "access", "hex")
 SCOPE = 200  # characters between parts of one credential
 
-# Finds of one kind don't overlap and have 11 characters at least, so a scope on
-# either side holds fewer than this many neighbours of all kinds together.
-NEIGHBOURS = 5 * (SCOPE // 11 + 2)
-
 SPANS = "array<struct<start:int,kind_no:int,kind:string,end:int>>"
 
 
@@ -56,26 +55,42 @@ def find_spans(text: Column, number: int, kind: str, pattern: str, shortest: int
     return F.coalesce(F.when(F.regexp(text, F.lit(pattern)), spans), F.array().cast(SPANS))
 
 
-def link_parts(parts: Column) -> Column:
-    """Keep the base spans of a sorted list, and the weak ones with a complement in scope."""
-    def complete(part: Column, at: Column) -> Column:
-        first = F.greatest(at - NEIGHBOURS, F.lit(0))
-        near = F.slice(parts, first + 1, F.lit(2 * NEIGHBOURS + 1))
-        return F.exists(near, lambda other: (
-            (other["start"] - part["end"] <= SCOPE) & (part["start"] - other["end"] <= SCOPE)
-            & F.when(part["kind"] == "key", other["kind"] == "access")
-               .otherwise(other["kind"].isin("access", "assign"))))
+def beside_complement(parts: Column, first: Callable[[Column], Column], last: Callable[[Column], Column]) -> Column:
+    """For each part, whether a complement before it in the list ends within ``SCOPE``.
+
+    ``first`` and ``last`` give where a part begins and ends in the list's direction.
+    """
+    nowhere = F.lit(-(1 << 30))
+    start = F.struct(nowhere.alias("access"), nowhere.alias("secret"), F.array().cast("array<boolean>").alias("near"))
 
-    return F.filter(parts, lambda part, at: part["kind"].isin(*BASE) | complete(part, at))
+    def step(so_far: Column, part: Column) -> Column:
+        is_access = part["kind"] == "access"
+        reach = F.when(part["kind"] == "key", so_far["access"]).otherwise(so_far["secret"])
+        return F.struct(
+            F.when(is_access, F.greatest(so_far["access"], last(part))).otherwise(so_far["access"]).alias("access"),
+            F.when(is_access | (part["kind"] == "assign"), F.greatest(so_far["secret"], last(part))).otherwise(
+                so_far["secret"]).alias("secret"),
+            F.concat(so_far["near"], F.array(first(part) - reach <= SCOPE)).alias("near"))
+
+    return F.aggregate(parts, start, step, lambda done: done["near"])
+
+
+def link_parts(parts: Column) -> Column:
+    """Keep the base spans of a sorted list, and the weak ones with a complement in scope on either side."""
+    before = beside_complement(parts, lambda p: p["start"], lambda p: p["end"])
+    after = F.reverse(beside_complement(F.reverse(parts), lambda p: -p["end"], lambda p: -p["start"]))
+    near = F.zip_with(before, after, lambda x, y: x | y)
+    linked = bind(near, lambda flags: F.filter(parts, lambda part, at: part["kind"].isin(*BASE) | F.get(flags, at)))
+    return F.when(F.exists(parts, lambda part: ~part["kind"].isin(*BASE)), linked).otherwise(parts)
 
 
-def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``secret_spans``: start, kind, end of each find, in code points, ordered by start."""
+def scan_secrets(documents: DataFrame, text: str = "text", name: str = "secret_spans") -> DataFrame:
+    """Add the column ``name``: start, kind, end of each find, in code points, ordered by start."""
     whole = whole_text(F.col(text))
     found = F.concat(find_spans(whole, 0, "assign", ASSIGN, 8), find_spans(whole, 1, "access", ACCESS),
                      find_spans(whole, 2, "hex", HEX), find_spans(whole, 3, "key", KEY),
                      find_spans(whole, 4, "endpoint", ENDPOINT))
-    return documents.withColumn("secret_spans", bind(F.sort_array(found), link_parts))
+    return documents.withColumn(name, bind(F.sort_array(found), link_parts))
 
 
 def redact(text: Column, spans: Column) -> Column:
