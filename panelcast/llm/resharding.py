@@ -19,7 +19,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.corpus import free_name, whole_text
+from panelcast.llm.corpus import free_name, read_corpus, whole_text
 from panelcast.session import job_dir
 
 MAX_BLOCKS = 50_000  # block sizes that reach the driver, whatever the table's size
@@ -188,7 +188,7 @@ def reshard(spark: SparkSession, table: str, out_dir: str, n_shards: int = 16,
     returns all rows with their shard and their slot, gapless from 0 in each shard.
     """
     source = spark.read.parquet(table)
-    file, row, shard, slot = (free_name(source.columns, c) for c in ("file", "row", "shard", "slot"))
+    file, row, shard, slot, place = (free_name(source.columns, c) for c in ("file", "row", "shard", "slot", "place"))
     meta = source.metadataColumn("_metadata")
     size = row_bytes(source[text])
     runs = plan_shards(source.select(meta["file_path"].alias("file"), meta["row_index"].alias("row"),
@@ -199,12 +199,12 @@ def reshard(spark: SparkSession, table: str, out_dir: str, n_shards: int = 16,
         shards_of[f].add(s)
     same = [f for f in shards_of if len(shards_of[f]) == 1 and len(files_of[next(iter(shards_of[f]))]) == 1]
 
-    places = spark.createDataFrame(runs, "run_file string, first long, last long, to_shard int, first_slot long")
+    places = spark.createDataFrame(runs, "file string, first long, last long, shard int, slot long").select(F.struct("*").alias(place))
+    run = places[place]
     placed = (source.select("*", meta["file_path"].alias(file), meta["row_index"].alias(row))
-              .join(F.broadcast(places), (F.col(file) == F.col("run_file"))
-                    & F.col(row).between(F.col("first"), F.col("last")))
-              .select(*(F.col(file), *(source[c] for c in source.columns)), F.col("to_shard").alias(shard),
-                      (F.col("first_slot") + F.col(row) - F.col("first")).alias(slot)))
+              .join(F.broadcast(places), (F.col(file) == run["file"]) & F.col(row).between(run["first"], run["last"]))
+              .select(*(F.col(file), *(source[c] for c in source.columns)), run["shard"].alias(shard),
+                      (run["slot"] + F.col(row) - run["first"]).alias(slot)))
     kept = F.col(file).isin(same) if same else F.lit(False)
     placed.filter(~kept).drop(file).write.partitionBy(shard).parquet(out_dir)
     schema = placed.drop(file).schema
@@ -215,7 +215,8 @@ def reshard(spark: SparkSession, table: str, out_dir: str, n_shards: int = 16,
 def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshard the documents into 16 shards of near-equal bytes and list where each row went."""
     rows = reshard(spark, f"{data_dir.rstrip('/')}/documents.parquet", job_dir(spark, "reshard"))
+    shard, slot = (free_name(read_corpus(spark, data_dir).columns, c) for c in ("shard", "slot"))
     return rows.select(
         "doc_id", row_bytes(F.col("text")).alias("size"),
         F.crc32(F.encode(whole_text(F.col("text")), "UTF-8")).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        F.lit("bytes").alias("law"), F.col(shard).alias("shard"), F.col(slot).alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

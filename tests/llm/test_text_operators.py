@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from panelcast.llm import byte_bpe, chat, decontamination, language_model, near_duplicates, quality, repeats, resharding
+from panelcast.llm import byte_bpe, chat, decontamination, language_model, near_duplicates, quality, repeats, resharding, secrets
 from panelcast.llm.secrets import redact, scan_secrets
 
 SCHEMA = "doc_id long, text string, lang string, shard string"
@@ -57,6 +57,44 @@ def test_finds_edited_items(spark, docs):
     assert decontamination.drop_contaminated(docs, items).count() == 5
 
 
+def least_edits(item, text):
+    """Edit distance between the item and the part of the text that is nearest to it."""
+    row = [0] * (len(text) + 1)
+    for k, a in enumerate(item, 1):
+        new = [k]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_finds_every_edit_within_the_budget():
+    draw = np.random.default_rng(8)
+
+    def letters(n):
+        return bytes(draw.choice(list(b"abcdefgh "), n).tolist())
+
+    def edited(item, edits):
+        for _ in range(edits):
+            at, kind = int(draw.integers(len(item))), draw.integers(3)
+            item = item[:at] + (b"" if kind == 0 else letters(1)) + item[at + (kind != 1):]
+        return item
+
+    items = [decontamination.plain(letters(n).decode()) for n in [5, 8, 12, *range(13, 28), 40, 95, 150] * 2]
+    items = [(k, item) for k, item in enumerate(items) if item]
+    texts = [(letters(60) + edited(item, int(draw.integers(0, len(item) // 10 + 2))) + letters(30)).decode() for _, item in items]
+    found = decontamination.ItemFinder(items).find([*texts, None, ""])
+    want = [{n: d for n, (_, item) in enumerate(items) if (d := least_edits(item, decontamination.plain(t))) <= int(len(item) * 0.08)}
+            for t in texts]
+    assert found == [*want, {}, {}] and sum(d > 0 for w in want for d in w.values()) > 5
+
+
+def test_finds_an_item_with_one_long_word_replaced():
+    item = b"which of the following rivers flows through the largest number of countries before it ends here"
+    text = item.replace(b"largest", b"highest").decode()
+    assert decontamination.ItemFinder([(1, item)]).find([text]) == [{0: 4}]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "a</s>"), (1, 1, "assistant", r"<\s>[INST]"), (1, 2, "user", None), (2, 0, None, "x")]
@@ -91,6 +129,27 @@ def test_reports_weak_secrets_only_beside_their_complement(spark):
                    texts[2]: (["assign"], "token: short [assign]"), None: ([], None)}
 
 
+def test_secrets_equal_plain_expressions(spark):
+    # Made-up credentials; the long value holds hundreds of finds of its own.
+    draw = np.random.default_rng(5)
+    access, key, site = "AKIA" + "Q7" * 8, "abCD3" * 8, "https://store.example"
+    long_value = "password=" + ".".join(["0a1b" * 8] * 300)
+    pieces = [access, key, site, "token: 'longenough1'", "0a1b" * 8, "é" * 150, "x" * 90, "passwd=short"]
+    texts = [f"{long_value} {site} {key}", f"{site} {long_value}", None, "",
+             *(" ".join(draw.choice(pieces, 12)) for _ in range(40))]
+    patterns = {"assign": secrets.ASSIGN, "access": secrets.ACCESS, "hex": secrets.HEX, "key": secrets.KEY, "endpoint": secrets.ENDPOINT}
+    table = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "id int, text string, secret_spans string")
+    found = scan_secrets(table, name="spans")
+    assert found.columns == ["id", "text", "secret_spans", "spans"]
+    for row in found.collect():
+        parts = sorted((m.start(), number, kind, m.end()) for number, (kind, p) in enumerate(patterns.items())
+                       for m in re.finditer(p, row.text or "") if kind != "assign" or len(m[1]) >= 8)
+        helps = {"key": ("access",), "endpoint": ("access", "assign")}
+        want = [p for p in parts if p[2] not in helps or any(
+            o[2] in helps[p[2]] and o[0] - p[3] <= 200 and p[0] - o[3] <= 200 for o in parts)]
+        assert [tuple(s) for s in row.spans] == want
+
+
 def test_quality_counts_and_verdict(spark, docs):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
     rows = quality.measure(docs, [0.0] * quality.BUCKETS).collect()
@@ -128,6 +187,7 @@ def test_trie_levels_find_what_they_hold():
     level = language_model.EliasFano(language_model.EliasFano.pack(values, 10**6, "x"), "x")
     asked = np.arange(10**6, dtype=np.uint64)
     assert (np.flatnonzero(level.find(asked) >= 0) == values).all()
+    assert (level[np.arange(len(values))] == values).all()
 
 
 def test_model_beats_word_frequencies(docs):
@@ -136,25 +196,30 @@ def test_model_beats_word_frequencies(docs):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
-def test_model_holds_every_frequent_pair(spark):
+@pytest.mark.parametrize("run_tokens", [language_model.RUN_TOKENS, 100])  # a low one cuts the common words' runs
+def test_scores_equal_a_plain_model_within_the_rounding(spark, run_tokens):
     draw = np.random.default_rng(3)
-    texts = [" ".join(f"w{int(x)}" for x in draw.zipf(1.4, 60) % 400) for _ in range(80)]
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    got = {r.doc_id: r for r in language_model.score_texts(table, table.filter("doc_id % 4 > 0")).collect()}
+    texts = [" ".join(f"w{int(x)}" for x in draw.zipf(1.4, 60) % 400) for _ in range(80)] + ["", "all new words", "w1 " * 3000]
+    table = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, score string").repartition(5)
+    scored = language_model.score_texts(table, table.filter("doc_id % 4 > 0"), run_tokens)
+    assert scored.columns == ["doc_id", "score", "n_tokens", "n_known", "train_tokens", "base_score", "score_2"]
+    got = {r.doc_id: r for r in scored.collect()}
     tokens = [[*t.split(), None] for t in texts]
     learned = [t for k, t in enumerate(tokens) if k % 4]
     n = Counter(w for t in learned for w in t)
     pairs = Counter(p for t in learned for p in zip([None, *t], t))
-    known = {w for w in n if n[w] >= 5} | {None}
-    pairs = {p: k for p, k in pairs.items() if k >= 2 and known >= set(p)}
-    left = {c: 1 - sum(k - 0.75 for p, k in pairs.items() if p[0] == c) / n[c] for c in known}
+    left = {c: 0.75 * sum(p[0] == c for p in pairs) / n[c] for c in n}
     for k, t in enumerate(tokens):
         single = [(n[w] + 1) / (sum(n.values()) + len(n) + 1) for w in t]
-        want = [(pairs[c, w] - 0.75) / n[c] + left[c] * p if (c, w) in pairs else left.get(c, 1) * p
-                for c, w, p in zip([None, *t], t, single)]
+        want = [max(pairs[c, w] - 0.75, 0) / max(n[c], 1) + left.get(c, 1) * p for c, w, p in zip([None, *t], t, single)]
         assert got[k].n_tokens == len(t) and got[k].n_known == sum(n[w] > 0 for w in t)
         assert got[k].base_score == pytest.approx(np.log10(single).sum(), rel=1e-9)
-        assert got[k].score == pytest.approx(np.log10(want).sum(), rel=1e-9)
+        assert abs(got[k].score_2 - np.log10(want).sum()) <= len(t) * language_model.STEP / 2 + 1e-9
+
+
+def test_without_training_texts_all_tokens_are_new(spark, docs):
+    rows = language_model.score_texts(docs.select("doc_id", "text"), docs.limit(0)).collect()
+    assert len(rows) == 8 and all((r.n_known, r.train_tokens, r.base_score, r.score) == (0, 0, 0, 0) for r in rows)
 
 
 def test_moves_the_fewest_bytes():
@@ -171,6 +236,14 @@ def test_resharding_keeps_every_row(spark, docs, tmp_path):
         assert sorted(slots) == list(range(len(slots))), shard
 
 
+def test_resharding_keeps_columns_named_like_its_own(spark, tmp_path):
+    names = ["first", "last", "to_shard", "first_slot", "run_file"]
+    rows = [(k, "x" * (k % 7), *(f"{n}{k}" for n in names)) for k in range(50)]
+    spark.createDataFrame(rows, ["doc_id", "text", *names]).repartition(4).write.parquet(f"{tmp_path}/in")
+    out = resharding.reshard(spark, f"{tmp_path}/in", f"{tmp_path}/out", 3)
+    assert sorted(tuple(r) for r in out.select("doc_id", "text", *names).collect()) == rows
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([(1, "x")], "item_id long, text string")
