@@ -13,10 +13,10 @@ it belongs to, with its count, and gets the answer over all texts back. So the
 model grows with the texts, holds every pair of the texts it learns from, and
 no machine holds it as a whole.
 
-Edge cases: a null text is only an end; words are told apart by 63-bit hashes;
-without training texts every probability is one over one unseen word; a text of any
-length is one row of a part; an empty table gives no rows; a column named like an added
-one keeps its name, and the added one takes the next free name.
+Edge cases: a null text is only an end; words are told apart by 63-bit hashes, and the
+successors in a shard by 40 bits; without training texts every probability is one over
+one unseen word; texts of any length are scored whole; an empty table gives no rows; a column
+named like an added one keeps its name, and the added one takes the next free name.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ DISCOUNT = 0.75
 STEP = 1 / 4096  # probabilities of successors are kept as multiples of this, in log10
 PART_BYTES = 16 << 20  # text that a task holds as tokens at once
 SHARD_TOKENS = 4_000_000  # tokens for each shard of the trie
+SHORT = 5  # bytes of a word's hash that tell it from a shard's other successors, a few million at most
 RUN_TOKENS = 1_000_000  # a context seen more often has its run cut into pieces
 LOOKUPS = 1 << 18  # numbers looked up at once, so that they stay in the processor's cache
 WORD = np.uint64(1)  # lowest bit of a word's number
@@ -357,11 +358,23 @@ def counted(row: dict, part: Part, shards: int) -> np.ndarray:
     return out
 
 
+def shorten(words: np.ndarray) -> bytes:
+    """The first ``SHORT`` bytes of each word's hash."""
+    return words.view(np.uint8).reshape(-1, 8)[:, 8 - SHORT:].tobytes()
+
+
+def lengthen(words: bytes) -> np.ndarray:
+    """Shortened hashes as numbers again, with zeros at their end."""
+    out = np.zeros((len(words) // SHORT, 8), np.uint8)
+    out[:, 8 - SHORT:] = np.frombuffer(words, np.uint8).reshape(-1, SHORT)
+    return out.view(np.uint64).ravel()
+
+
 def ask_runs(part: Part, number: int, runs: Runs, counts: np.ndarray) -> pa.RecordBatch:
     """One row for each shard, with the part's contexts that belong to it and their successors."""
     own = part.pair_counts()
     rows = [(shard, number, runs.keys[r].tobytes(), pack(counts[runs.contexts[r], 0]), pack(runs.lengths[r]),
-             part.words[part.word[runs.pairs[p]]].tobytes(), pack(own[runs.pairs[p]])) for shard, r, p in runs.shards()]
+             shorten(part.words[part.word[runs.pairs[p]]]), pack(own[runs.pairs[p]])) for shard, r, p in runs.shards()]
     kinds = asked_kinds(ASKED_RUNS)
     columns = zip(*rows) if rows else [[]] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns, kinds.values())], names=list(kinds))
@@ -372,8 +385,8 @@ def search_trie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = table_of(batches, asked_kinds(ASKED_RUNS))
     if not len(table):
         return
-    n_runs, n_words = (np.asarray(pc.binary_length(table[c])) // 8 for c in ("contexts", "words"))
-    contexts, words = joined(table["contexts"]), joined(table["words"])
+    n_runs, n_words = (np.asarray(pc.binary_length(table[c])) // n for c, n in (("contexts", 8), ("words", SHORT)))
+    contexts, words = joined(table["contexts"]), lengthen(b"".join(table["words"].to_pylist()))
     lengths = joined(table["lengths"], n_runs)
     trie = Trie(contexts, joined(table["seen"], n_runs), lengths, words, joined(table["own"], n_words))
     start, end = trie.runs(contexts)
@@ -405,7 +418,7 @@ def score_marked(texts: DataFrame, run_tokens: int = RUN_TOKENS) -> DataFrame:
             yield ask_words(Part(row), row["part"], shards)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
+        for row in rows_of(b.drop_columns(["rows"]) for b in batches):
             part = Part(row)
             n = counted(row, part, shards)
             yield ask_runs(part, row["part"], Runs(part, n, shards, run_tokens), n)
@@ -414,7 +427,8 @@ def score_marked(texts: DataFrame, run_tokens: int = RUN_TOKENS) -> DataFrame:
         count_words, "part long, shard int, total binary, distinct long"), f"{path}/counts")
     distinct = found.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     counts = found.groupBy("part").agg(F.collect_list(F.struct("shard", "total")).alias("n"))
-    looked_up = tokens.join(counts, "part").mapInArrow(runs, ASKED_RUNS).repartitionById(shards, F.col("shard")).mapInArrow(
+    with_counts = parts.drop("n_learned").join(counts, "part")  # used twice as it is, so that tokens move once
+    looked_up = with_counts.mapInArrow(runs, ASKED_RUNS).repartitionById(shards, F.col("shard")).mapInArrow(
         search_trie, "part long, shard int, successors binary, chances binary").groupBy("part").agg(
         F.collect_list(F.struct("shard", "successors", "chances")).alias("looked_up"))
     unseen = np.log10(1 / (n_tokens + distinct + 1))
@@ -444,7 +458,7 @@ def score_marked(texts: DataFrame, run_tokens: int = RUN_TOKENS) -> DataFrame:
                            (n[:, 0] > 0).astype(np.int64)[part.tokens], base[part.tokens], model[part.pairs]))]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, n_name, known_name, base_name, score_name]).filter(rows.field("scored"))
 
-    return parts.drop("n_learned").join(counts, "part").join(looked_up, "part", "left").mapInArrow(
+    return with_counts.join(looked_up, "part", "left").mapInArrow(
         score, f"{kinds}`{n_name}` long, `{known_name}` long, `{base_name}` double, `{score_name}` double").withColumn(
         train_name, F.lit(n_tokens).cast("long")).select(
         *(f"`{name}`" for name in names), n_name, known_name, train_name, base_name, score_name)
