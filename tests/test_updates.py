@@ -52,6 +52,22 @@ def test_only_rows_in_reach_are_touched(spark, scratch):
     assert read_current(spark, f"{scratch}/reach/current").count() == 400
 
 
+def test_refresh_broadcasts_no_table(spark, scratch):
+    day = F.date_add(F.lit(dt.date(2014, 1, 1)), F.col("id").cast("int"))
+    feed = spark.range(60).select(
+        F.lit(1).cast("long").alias("store_id"), day.alias("date"), F.lit(1).alias("day_of_week"), F.col("id").alias("sales"),
+        *(F.lit(1).alias(c) for c in ("customers", "open", "promo")), F.lit("0").alias("state_holiday"), F.lit(0).alias("school_holiday"),
+        F.lit(dt.datetime(2015, 3, 1)).alias("recorded_at"))
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        build_sales_features(spark, feed.filter("sales < 50"), f"{scratch}/unbroadcast")
+        assert refresh_sales_features(spark, feed.filter("sales >= 50"), f"{scratch}/unbroadcast").count() == 10
+    finally:
+        spark.conf.set(limit, before)
+
+
 @pytest.mark.parametrize("n_files", [1, 4])
 def test_scores_do_not_depend_on_the_cut(spark, feed, scratch, n_files):
     first = dt.date(2015, 6, 16)
