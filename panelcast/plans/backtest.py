@@ -45,7 +45,7 @@ def promo_sales_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_store_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = agg.apply_store_aggregates(fold_assignment(spark, data_dir))
+    out = agg.apply_store_aggregates(fold_assignment(spark, data_dir, by_store=True))
     return out.select("fold_no", "role", "store_id", "date", *agg.STORE_AGGREGATE_COLUMNS)
 
 

@@ -1,9 +1,21 @@
-"""What jobs shuffle: only the columns that windows need."""
+"""What jobs shuffle: rows once by store, and only the columns that windows need."""
+
+import pytest
 
 from panelcast.operators.features import build_features
+from panelcast.plans import backtest
 from panelcast.plans.base import clean_history
 
 
+@pytest.mark.parametrize("name", ["apply_store_aggregates"])
+def test_fold_rows_are_not_shuffled_by_store(spark, small_dir, capsys, name):
+    getattr(backtest, name)(spark, small_dir).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    keys = [line.split("hashpartitioning(")[1] for line in shuffles]
+    assert any(k.startswith("store_id#") for k in keys)
+    assert not any(k.startswith("fold_no#") and "store_id#" in k for k in keys)
+
+
 def test_features_without_a_window_are_added_after_it(spark, small_dir, capsys):
     spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
     build_features(clean_history(spark, small_dir)).explain()
