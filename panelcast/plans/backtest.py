@@ -82,7 +82,7 @@ def backtest_naive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    assigned = fold_assignment(spark, data_dir)
+    assigned = fold_assignment(spark, data_dir, by_store=True)
     return scoring.cv_summary(median_fold_metrics(spark, data_dir, assigned), "median").unionByName(
         scoring.cv_summary(naive_fold_metrics(spark, data_dir, assigned), "naive"))
 
