@@ -50,7 +50,7 @@ def apply_store_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.approx_median_levels(fold_assignment(spark, data_dir))
+    return agg.approx_median_levels(fold_assignment(spark, data_dir, by_store=True))
 
 
 def median_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from panelcast.plans import backtest
 from panelcast.plans.base import clean_history
 
 
-@pytest.mark.parametrize("name", ["apply_store_aggregates", "cv_summary"])
+@pytest.mark.parametrize("name", ["apply_store_aggregates", "approx_median_levels", "cv_summary"])
 def test_fold_rows_are_not_shuffled_by_store(spark, small_dir, capsys, name):
     getattr(backtest, name)(spark, small_dir).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
