@@ -7,6 +7,9 @@ import pytest
 
 from panelcast.functions.decomposition import mstl_forecast
 from panelcast.operators.seasonal import forecast_series, packed_series
+from panelcast.plans.base import clean_history, sales_history
+
+from helpers import rows_of, same_rows
 
 
 def made_up_sales(n: int, stores: int) -> np.ndarray:
@@ -34,3 +37,10 @@ def test_missing_days_are_interpolated_before_the_forecast(spark):
         expected = mstl_forecast(np.interp(np.arange(60 - s), seen, sales[s, seen]), [7], 10)
         found = {r.date: r.forecast for r in got if r.store_id == s}
         assert np.allclose([found[first + dt.timedelta(60 - s + k)] for k in range(10)], expected)
+
+
+def test_short_history_has_the_rows_of_the_clean_one(spark, small_dir):
+    got = sales_history(spark, small_dir)
+    expected = clean_history(spark, small_dir).select(*got.columns)
+    same, why = same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()))
+    assert same, why
