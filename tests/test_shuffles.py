@@ -5,6 +5,7 @@ import pytest
 from panelcast.operators.features import build_features
 from panelcast.plans import backtest
 from panelcast.plans.base import clean_history
+from panelcast.session import cut_lineage
 
 
 @pytest.mark.parametrize("name", ["apply_store_aggregates", "approx_median_levels", "cv_summary"])
@@ -22,3 +23,9 @@ def test_features_without_a_window_are_added_after_it(spark, small_dir, capsys):
     spark.conf.unset("spark.sql.debug.maxToStringFields")
     plan = capsys.readouterr().out
     assert 0 < plan.index("AS week_of_year") <= plan.rindex("AS week_of_year") < plan.index("Window [")
+
+
+def test_rows_kept_for_later_steps_are_stored_by_column(spark):
+    kept = cut_lineage(spark.range(100))
+    assert kept.count() == 100
+    assert kept.inputFiles() and all(f.endswith(".parquet") for f in kept.inputFiles())
