@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import cut_lineage
+
 CELL = ["store_id", "day_of_week", "promo"]
 SEASON_DAYS = 14
 RECENT_DAYS = 182
@@ -56,21 +58,25 @@ class SalesPattern:
 
 
 def fit_sales_pattern(train: DataFrame, shares: Sequence[float]) -> SalesPattern:
-    """Learn the typical values, and the quantiles of sales around them for each of ``shares``."""
+    """Learn the typical values, and the quantiles of sales around them for each of ``shares``.
+
+    The training rows are read once. What is learned from them is taken from a written table of
+    few columns, which already holds the median of each row's cell.
+    """
     y = F.col("sales")
-    rows = train.select(*CELL, "date", "sales", F.median(y).over(Window.partitionBy(*CELL)).alias("_cell"),
-                        season(F.col("date")).alias("_season"))
+    rows = cut_lineage(train.select(*CELL, "date", "sales", F.median(y).over(Window.partitionBy(*CELL)).alias("_cell"),
+                                    season(F.col("date")).alias("_season")))
     seasons = rows.groupBy("_season").agg(approx_median(y / F.col("_cell")).alias("_season_index"))
-    last = train.agg(F.max("date").alias("_last"))
+    last = rows.agg(F.max("date").alias("_last"))
     recent = (rows.crossJoin(F.broadcast(last)).filter(F.col("date") > F.date_sub("_last", RECENT_DAYS))
               .join(F.broadcast(seasons), "_season").withColumn("_off", y / F.col("_cell") / F.col("_season_index")))
     levels = recent.groupBy("store_id").agg(F.median("_off").alias("_level"))
     around = recent.join(levels, "store_id").agg(
         F.percentile_approx(F.col("_off") / F.col("_level"), list(shares), ACCURACY).alias("spread"))
     return SalesPattern(
-        cells=train.groupBy(*CELL).agg(F.median(y).alias("_cell")), weekdays=train.groupBy(*CELL[:2]).agg(F.median(y).alias("_weekday")),
-        stores=train.groupBy("store_id").agg(F.median(y).alias("_store")).join(levels, "store_id", "left"), seasons=seasons,
-        chain=train.agg(approx_median(y).cast("double").alias("_chain")).crossJoin(F.broadcast(around)))
+        cells=rows.groupBy(*CELL).agg(F.max("_cell").alias("_cell")), weekdays=rows.groupBy(*CELL[:2]).agg(F.median(y).alias("_weekday")),
+        stores=rows.groupBy("store_id").agg(F.median(y).alias("_store")).join(levels, "store_id", "left"), seasons=seasons,
+        chain=rows.agg(approx_median(y).cast("double").alias("_chain")).crossJoin(F.broadcast(around)))
 
 
 def quantile_forecast(train: DataFrame, rows: DataFrame, shares: Sequence[float] = (0.1, 0.5, 0.9)) -> DataFrame:

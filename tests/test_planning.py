@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import global_rank
 from panelcast.operators.reconcile import reconcile
-from panelcast.operators.sales_pattern import promotion_plan_effect
+from panelcast.operators.sales_pattern import fit_sales_pattern, promotion_plan_effect
 from panelcast.plans import planning
 
 
@@ -37,6 +37,21 @@ def test_planted_promotion_factors_come_back(spark):
     assert got[4].sales_with > got[4].sales_without > 0  # a store without history
 
 
+def test_training_rows_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(sales):
+        read.add(1)
+        return sales
+
+    rows = [(s, dt.date(2015, 1, 1) + dt.timedelta(k), k % 7 + 1, k % 2, 100 * s + k) for s in (1, 2) for k in range(50)]
+    days = spark.createDataFrame(rows, "store_id long, date date, day_of_week int, promo int, sales long")
+    got = fit_sales_pattern(days.withColumn("sales", counted("sales")), [0.5]).expect(days.drop("sales")).collect()
+    assert len(got) == 100 and all(r.expected > 0 for r in got)
+    assert read.value == 100
+
+
 def plain_reconciliation(base, variance, sums):
     """Least squares over the stores' values, by the normal equations; nodes without variance weigh very much."""
     weight = np.diag(1 / np.maximum(variance, 1e-9))
