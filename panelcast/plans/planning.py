@@ -11,7 +11,7 @@ from panelcast.operators.panel import future_rows, history_rows
 from panelcast.operators.ranking import global_rank
 from panelcast.operators.reconcile import reconcile
 from panelcast.plans.backtest import future_median_forecast
-from panelcast.plans.base import clean_history, cleaned_panel, fold_assignment, last_fold_rows, shared_clean_history, table
+from panelcast.plans.base import cleaned_panel, fold_assignment, last_fold_rows, shared_clean_history, table
 from panelcast.session import job_dir, write_table
 
 ROW = ["id", "store_id", "date", "day_of_week", "promo", "open", "sales"]
@@ -31,7 +31,7 @@ def quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_plan_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores ranked by what their planned promotion days add to sales; rank 1 gains the most."""
     planned = table(spark, data_dir, "future_days").filter((F.col("promo") == 1) & (F.coalesce("open", F.lit(1)) != 0))
-    effect = sales_pattern.promotion_plan_effect(clean_history(spark, data_dir).filter(trainable_flag() == 1),
+    effect = sales_pattern.promotion_plan_effect(shared_clean_history(spark, data_dir).filter(trainable_flag() == 1),
                                                  planned.select("store_id", "date", "day_of_week"))
     return global_rank(effect, [F.desc("extra"), F.col("store_id")], f"{job_dir(spark, 'promo_plan_effect')}/effect")
 
