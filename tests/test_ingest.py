@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelcast.operators.versions import current_versions
 from panelcast.sources import current_table
@@ -83,6 +84,26 @@ def test_typed_csv_by_name_with_awkward_text(spark, scratch):
     assert read_typed_csv(spark, path).columns == [f.name for f in STORE_DAYS_SCHEMA.fields]
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
+    # The texts are made up: quotes, delimiters and line breaks, some longer than a block of the file.
+    texts = ["a", "", None, 'say ""x""', "b,\n\nc", "\n" * 5, "long\n" * 90, '""\n""', " d ", "e\r\nf"]
+    rows = [(i, texts[i * 7 % len(texts)]) for i in range(300)]
+    path = f"{scratch}/csv-{uuid.uuid4().hex}.csv"
+    _write_csv(path, ["note", "id"], [("" if t is None else f'"{t}"') + f",{i}" for i, t in rows])
+    schema = StructType([StructField("id", LongType()), StructField("note", StringType())])
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        for n in names:
+            spark.conf.set(n, "211")
+        found = read_typed_csv(spark, path, schema)
+        assert found.rdd.getNumPartitions() > 50
+        assert sorted(map(tuple, found.collect())) == [(i, t and t.replace('""', '"')) for i, t in rows]
+    finally:
+        for n in names:
+            spark.conf.set(n, before[n])
+
+
 def test_missing_csv_is_an_error(spark, scratch):
     with pytest.raises(Exception):
         read_typed_csv(spark, f"{scratch}/no-such-{uuid.uuid4().hex}.csv").collect()
