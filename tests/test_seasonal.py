@@ -1,9 +1,15 @@
 """The seasonal model on stacked series, and on series with gaps."""
 
 import datetime as dt
+import os
+import pickle
+import subprocess
+import sys
 
 import numpy as np
+import pyspark
 import pytest
+from pyspark import cloudpickle
 
 from panelcast.functions.decomposition import mstl_forecast
 from panelcast.operators.seasonal import forecast_series, packed_series
@@ -44,3 +50,12 @@ def test_short_history_has_the_rows_of_the_clean_one(spark, small_dir):
     expected = clean_history(spark, small_dir).select(*got.columns)
     same, why = same_rows(rows_of(got.toPandas()), rows_of(expected.toPandas()))
     assert same, why
+
+
+def test_the_kernel_runs_where_the_package_is_not_installed(tmp_path):
+    y = 50 + np.arange(60) + 5.0 * (np.arange(60) % 7)
+    (tmp_path / "task").write_bytes(cloudpickle.dumps((mstl_forecast, y)))
+    code = "import pickle; f, y = pickle.load(open('task', 'rb')); pickle.dump(f(y, [7], 14), open('result', 'wb'))"
+    path = os.path.dirname(os.path.dirname(pyspark.__file__))
+    subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env={**os.environ, "PYTHONPATH": path}, check=True)
+    assert np.array_equal(pickle.loads((tmp_path / "result").read_bytes()), mstl_forecast(y, [7], 14))
